@@ -51,6 +51,16 @@ class FleetLogs:
     def expected(self) -> DataFrame:
         return registry.expected_devices(self.zone_rows, self.devices)
 
+    def freeze_registry(self) -> None:
+        """Take one snapshot of the registry selection for the rest of the job.
+
+        The expected-device table is written once to the checkpoint folder
+        (``spark.checkpoint.dir``) and its lineage cut: every later step sees
+        the same rows even if the registry files change meanwhile, and a lost
+        executor does not recompute the selection.
+        """
+        self.__dict__["expected"] = self.expected.checkpoint(eager=True)
+
     # Discovery.
     @cached_property
     def accepted(self) -> DataFrame:
