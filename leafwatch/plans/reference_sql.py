@@ -596,3 +596,46 @@ EXACT = {
     "device_last_seen": DEVICE_LAST_SEEN,
     "discovery_outcomes": DISCOVERY_OUTCOMES,
 }
+
+READING_DOCUMENTS = _BASE + """
+SELECT poll_id, CAST(json_object(
+  'time', strftime(timezone('UTC', time), '%Y-%m-%dT%H:%M:%S.%g') || 'Z',
+  'device', device, 'location', location, 'plant', plant, 'zone', zone,
+  'thresholdMoisture', thresholdMoisture, 'thresholdFertilizer', thresholdFertilizer,
+  'battery', battery, 'temperature', temperature, 'lux', lux, 'moisture', moisture,
+  'fertility', fertility) AS VARCHAR) AS document
+FROM readings
+"""
+
+# Readings of one week, as a backfill of 2026-05-01..2026-05-07 leaves them.
+BACKFILL_READINGS = INGEST_READINGS + """
+WHERE reading_date BETWEEN DATE '2026-05-01' AND DATE '2026-05-07'
+"""
+
+# Audit of a table that stored every reading once, those of 2026-04-15 twice
+# and lost those of 2026-06-30.
+AUDIT_WRITES = _BASE + """
+SELECT poll_id,
+  CASE reading_date WHEN DATE '2026-04-15' THEN 2 WHEN DATE '2026-06-30' THEN 0 ELSE 1 END
+    AS stored_count,
+  reading_date NOT IN (DATE '2026-04-15', DATE '2026-06-30') AS saved_once,
+  CASE WHEN reading_date NOT IN (DATE '2026-04-15', DATE '2026-06-30') THEN 'Saved data: '
+       ELSE 'Failed to save data: ' END || location || ' - ' || plant || ' (' || device || ')'
+    AS message
+FROM readings
+"""
+
+EXACT.update({
+    "reading_documents": READING_DOCUMENTS,
+    "backfill_readings": BACKFILL_READINGS,
+    "audit_writes": AUDIT_WRITES,
+    "append_readings": INGEST_READINGS,
+    "ingest_readings_stream": INGEST_READINGS,
+    "latest_readings_stream": LATEST_READINGS,
+    "scan_attempts_stream": SCAN_ATTEMPTS,
+    "unassigned_sightings_stream": UNASSIGNED_SIGHTINGS,
+    "distinct_sightings_stream": DISTINCT_SIGHTINGS,
+    "poll_cycles_stream": POLL_CYCLES,
+    "discovery_rounds_stream": DISCOVERY_ROUNDS,
+    "track_device_state": DEVICE_STATE_CHANGES,
+})
