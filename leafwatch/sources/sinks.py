@@ -17,13 +17,20 @@ from pyspark.sql.types import StructType
 from leafwatch import schemas
 
 
+# Tables this process has already made sure exist.
+_ensured: set[str] = set()
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType,
                  partition_by: str | None = None) -> None:
     """Create an empty Parquet table at ``path`` if none is there (appending nothing)."""
+    if path in _ensured:
+        return
     writer = spark.createDataFrame([], schema).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+    _ensured.add(path)
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -20,8 +20,16 @@ class SchemaMismatch(ValueError):
     """The files at a path lack a declared column or store it with another type."""
 
 
+# (path, declared schema) pairs already checked in this process.  Reading the
+# stored schema costs a footer-reading job, so each input is checked once.
+_checked: set[tuple[str, str]] = set()
+
+
 def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     """Compare the stored schema (file footers only) with the declared one."""
+    key = (path, declared.json())
+    if key in _checked:
+        return
     stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     problems = []
     for field in declared.fields:
@@ -32,6 +40,7 @@ def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
                             f"expected {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    _checked.add(key)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType,
