@@ -266,6 +266,14 @@ SELECT u.sighting_id, u.run_id, u.peripheral_id,
 FROM unassigned u
 """
 
+UNREGISTERED_SENSORS = UNASSIGNED_REASONS.replace(
+    "SELECT u.sighting_id, u.run_id, u.peripheral_id,",
+    "SELECT peripheral_id, count(DISTINCT run_id) AS runs, count(*) AS sightings, "
+    "min(seen_at) AS first_seen_at, max(seen_at) AS last_seen_at FROM ("
+    "SELECT u.sighting_id, u.run_id, u.peripheral_id, u.seen_at,") + """
+) WHERE reason = 'unregistered' AND peripheral_id IS NOT NULL GROUP BY peripheral_id
+"""
+
 EXTRACT_PAYLOADS = _BASE + """
 SELECT poll_id, run_id, device, started_at, read_at, duration_ms, error_stage, firmware, mode,
        data FROM payloads
@@ -565,6 +573,7 @@ EXACT = {
     "discovery_coverage": DISCOVERY_COVERAGE,
     "time_to_bind": TIME_TO_BIND,
     "unassigned_reasons": UNASSIGNED_REASONS,
+    "unregistered_sensors": UNREGISTERED_SENSORS,
     "extract_payloads": EXTRACT_PAYLOADS,
     "realtime_polls": REALTIME_POLLS,
     "decode_battery": DECODE_BATTERY,
