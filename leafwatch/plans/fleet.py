@@ -107,7 +107,9 @@ class FleetLogs:
     # Health.
     @cached_property
     def strikes(self) -> DataFrame:
-        return health.running_strikes(self.flags)
+        # From the decoded facts, so jobs that also need readings share one
+        # scan and one dedupe shuffle of the polls.
+        return health.running_strikes(self.facts)
 
     @cached_property
     def evictions(self) -> DataFrame:

@@ -325,13 +325,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One health line per collector run."""
     fleet = FleetLogs(spark, data_dir)
     return reports.run_summary(fleet.runs, fleet.expected, fleet.first, fleet.unassigned,
-                               fleet.flags, fleet.readings, fleet.evictions)
+                               fleet.facts, fleet.readings, fleet.evictions)
 
 
 def device_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor across runs: expected, found, polled, read, struck, evicted."""
     fleet = FleetLogs(spark, data_dir)
-    return reports.device_reliability(fleet.expected, fleet.first, fleet.flags, fleet.readings,
+    return reports.device_reliability(fleet.expected, fleet.first, fleet.facts, fleet.readings,
                                       fleet.evictions)
 
 
