@@ -214,3 +214,61 @@ def time_to_bind(first: DataFrame) -> DataFrame:
     """How long after its round began each expected device was bound."""
     return first.select("run_id", "device", "round", "attempt",
                         F.col("offset_ms").alias("bind_offset_ms"))
+
+
+def attempt_missing_log(runs: DataFrame, expected: DataFrame, intervals: DataFrame,
+                        rounds: DataFrame,
+                        round_starts_s: tuple[int, ...] = ROUND_STARTS_S) -> DataFrame:
+    """The 'Not able to find' line logged at the end of every scan attempt.
+
+    At the end of attempt a of a round (``R + (a-1)*90 s + 60 s``) the
+    collector logs the devices not bound at that instant, in registry order,
+    unless the scan already stopped because every expected device was found.
+    A round that completes in attempt c logs attempts 1..c-1; an exhausted
+    round logs all three (possibly with nobody missing, when every device was
+    already bound before the round began).  Binding periods and expected
+    rows are exploded over the attempt ends, so there is no range join.
+    """
+    period = (ATTEMPT_S + PAUSE_S) * MICROS_PER_SECOND
+    ends = F.array(*[F.struct(F.lit(r).alias("round"), F.lit(a).alias("attempt"),
+                              F.lit(s * MICROS_PER_SECOND + (a - 1) * period
+                                    + ATTEMPT_S * MICROS_PER_SECOND).alias("end_us"))
+                     for r, s in enumerate(round_starts_s, start=1)
+                     for a in range(1, ATTEMPTS + 1)])
+    starts = runs.select("run_id", "run_started_at")
+    logged = (rounds.select("run_id", "round", "status", "attempts")
+              .join(starts, "run_id")
+              .select("run_id", "round", "status", "attempts", "run_started_at",
+                      F.explode(ends).alias("e"))
+              .filter(F.col("e.round") == F.col("round"))
+              .filter((F.col("status") == "exhausted") | (F.col("e.attempt") < F.col("attempts")))
+              .select("run_id", "round", F.col("e.attempt").alias("attempt"),
+                      F.timestamp_micros(F.unix_micros("run_started_at") + F.col("e.end_us"))
+                      .alias("logged_at")))
+    open_at = (intervals.select("run_id", "device", "bound_at", "unbound_at", "run_started_at",
+                                F.explode(ends).alias("e"))
+               .withColumn("logged_at", F.timestamp_micros(
+                   F.unix_micros("run_started_at") + F.col("e.end_us")))
+               .filter((F.col("bound_at") <= F.col("logged_at"))
+                       & (F.col("unbound_at").isNull()
+                          | (F.col("unbound_at") > F.col("logged_at"))))
+               .select("run_id", "device", F.col("e.round").alias("round"),
+                       F.col("e.attempt").alias("attempt")))
+    unbound = (expected.select("run_id", "device", "registry_pos", "location", "plant",
+                               F.explode(ends).alias("e"))
+               .select("run_id", "device", "registry_pos", "location", "plant",
+                       F.col("e.round").alias("round"), F.col("e.attempt").alias("attempt"))
+               .join(open_at, ["run_id", "round", "attempt", "device"], "left_anti"))
+    labelled = unbound.withColumn(
+        "label", F.concat(device_label(F.col("location"), F.col("plant"), F.col("device")),
+                          F.lit(" ")))
+    listing = F.expr("listagg(label, '') WITHIN GROUP (ORDER BY registry_pos)")
+    per_attempt = (labelled.groupBy("run_id", "round", "attempt")
+                   .agg(F.count(F.lit(1)).alias("missing_count"), listing.alias("labels")))
+    joined = logged.join(per_attempt, ["run_id", "round", "attempt"], "left")
+    return joined.select(
+        "run_id", F.col("round").cast("int").alias("round"),
+        F.col("attempt").cast("int").alias("attempt"), "logged_at",
+        F.coalesce(F.col("missing_count"), F.lit(0)).cast("bigint").alias("missing_count"),
+        F.concat(F.lit("Not able to find: "), F.coalesce(F.col("labels"), F.lit("")))
+        .alias("message"))

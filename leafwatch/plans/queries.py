@@ -350,3 +350,9 @@ def distinct_peripherals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_peripherals_daily(narrow)
 
 
+
+
+def attempt_missing_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 'Not able to find' line at the end of every scan attempt that ran to its end."""
+    fleet = FleetLogs(spark, data_dir)
+    return discovery.attempt_missing_log(fleet.runs, fleet.expected, fleet.intervals, fleet.rounds)

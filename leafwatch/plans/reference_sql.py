@@ -648,3 +648,27 @@ EXACT.update({
     "discovery_rounds_stream": DISCOVERY_ROUNDS,
     "track_device_state": DEVICE_STATE_CHANGES,
 })
+
+ATTEMPT_MISSING_LOG = DISCOVERY_ROUNDS.replace(
+    "\nSELECT k.run_id, k.round,\n  CASE WHEN o.bound",
+    ",\nround_rows AS (SELECT k.run_id, k.round,\n  CASE WHEN o.bound", 1).replace("FROM rounds k JOIN open_at o ON k.run_id = o.run_id AND k.round = o.round\n",
+             "FROM rounds k JOIN open_at o ON k.run_id = o.run_id AND k.round = o.round)\n", 1) + """,
+attempt_ends AS (
+  SELECT x.run_id, x.round, a.attempt,
+         r.run_started_at + to_microseconds(CASE x.round WHEN 1 THEN 0 ELSE 1800000000 END
+                                            + (a.attempt - 1) * 90000000 + 60000000) AS logged_at
+  FROM round_rows x JOIN runs_d r ON x.run_id = r.run_id,
+       (VALUES (1), (2), (3)) a(attempt)
+  WHERE x.status = 'exhausted' OR a.attempt < x.attempts)
+SELECT t.run_id, t.round, t.attempt, t.logged_at, count(e.registry_pos) AS missing_count,
+       'Not able to find: ' || coalesce(string_agg(
+          coalesce(e.location, 'null') || ' - ' || coalesce(e.plant, 'null') || ' ('
+          || coalesce(e.device, 'null') || ') ', '' ORDER BY e.registry_pos)
+          FILTER (WHERE e.registry_pos IS NOT NULL), '') AS message
+FROM attempt_ends t LEFT JOIN expected e ON e.run_id = t.run_id
+  AND NOT EXISTS (SELECT 1 FROM intervals i WHERE i.run_id = e.run_id AND i.device = e.device
+                  AND i.bound_at <= t.logged_at
+                  AND (i.unbound_at IS NULL OR i.unbound_at > t.logged_at))
+GROUP BY t.run_id, t.round, t.attempt, t.logged_at
+"""
+EXACT["attempt_missing_log"] = ATTEMPT_MISSING_LOG

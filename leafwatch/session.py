@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,23 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, partition_bytes: int = 256 * 2**20) -> dict[str, str]:
+    """Scan and shuffle sizing for a total input of ``input_bytes``.
+
+    Scan splits and post-shuffle partitions target ``partition_bytes`` each,
+    so a partition fits in executor memory at any input size; AQE coalesces
+    small partitions and splits skewed ones (over four targets) in joins.
+    For 100 TB of logs at 256 MiB this gives about 400,000 shuffle partitions.
+    """
+    partitions = max(200, math.ceil(input_bytes / partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "leafwatch",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above plus ``conf``."""

@@ -169,3 +169,17 @@ def test_pollable_and_sweeps(spark, scratch):
     pollable = q.pollable_devices(spark, folder, at=dt.datetime(2026, 5, 1, 8, 1, 0,
                                                                 tzinfo=dt.timezone.utc))
     assert rows(pollable, "device") == [(A,)]
+
+
+def test_attempt_missing_log(spark, scratch):
+    # A binds in attempt 1, B in attempt 2 of round 1; round 2 starts with both bound.
+    sights = [sighting(1, 1, 10, A), sighting(2, 1, 95, B)]
+    folder = write_logs(spark, scratch, devices=[device(A, pos=1, location="A", plant="p"),
+                                                 device(B, pos=2, location="B", plant="q")],
+                        runs=[run(1)], sightings=sights)
+    got = rows(q.attempt_missing_log(spark, folder), "round", "attempt", "logged_at",
+               "missing_count", "message")
+    assert got == srt([(1, 1, at(60), 1, f"Not able to find: B - q ({B}) "),
+                       (2, 1, at(1860), 0, "Not able to find: "),
+                       (2, 2, at(1950), 0, "Not able to find: "),
+                       (2, 3, at(2040), 0, "Not able to find: ")])
