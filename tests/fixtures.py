@@ -13,9 +13,9 @@ T0 = dt.datetime(2026, 5, 1, 8, 0, tzinfo=dt.timezone.utc)
 MODE_OK = bytes.fromhex("a01f")
 DATA_OK = bytes.fromhex("EA0000D20400002A5E01")
 FIRMWARE = bytes.fromhex("572b332e33")
-FW_UUID, MODE_UUID, DATA_UUID = (payloads_uuid for payloads_uuid in (
-    "00001a0200001000800000805f9b34fb", "00001a0000001000800000805f9b34fb",
-    "00001a0100001000800000805f9b34fb"))
+FW_UUID = "00001a0200001000800000805f9b34fb"
+MODE_UUID = "00001a0000001000800000805f9b34fb"
+DATA_UUID = "00001a0100001000800000805f9b34fb"
 
 
 def at(seconds: float) -> dt.datetime:

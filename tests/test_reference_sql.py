@@ -1,5 +1,7 @@
 """Every batch query equals its reference SQL run in DuckDB over the same tables."""
 
+import datetime as dt
+
 import pytest
 
 from leafwatch.plans import queries, reference_sql
@@ -35,7 +37,7 @@ def test_approximate_distinct_within_tolerance(spark, data_root):
     _, exact = duck_rows(duck_connection(data_dir), reference_sql.DISTINCT_PERIPHERALS_DAILY_EXACT)
     assert len(got) == len(exact)
     for day, sightings, distinct in exact:
-        row = got[__import__("datetime").date.fromisoformat(day)]
+        row = got[dt.date.fromisoformat(day)]
         assert row["sightings"] == sightings
         assert abs(row["distinct_estimate"] - distinct) <= 0.05 * distinct
 
