@@ -35,6 +35,12 @@ def test_ingest_stream_equals_batch(spark, data_root, scratch):
         spark, src["polls"], reg, out, cp, keep_latest=True, max_files_per_trigger=1))
     got = read_output(spark, f"{out}/readings", schemas.READINGS)
     assert diff(spark_rows(got), spark_rows(queries.ingest_readings(spark, data))) == ""
+    # Replaying every micro-batch under a fresh checkpoint writes nothing twice.
+    jobs.ingest_readings_stream(spark, f"{scratch}/landing/polls/*", reg, out,
+                                f"{scratch}/checkpoint-replay", keep_latest=True,
+                                max_files_per_trigger=1).awaitTermination()
+    again = read_output(spark, f"{out}/readings", schemas.READINGS)
+    assert diff(spark_rows(again), spark_rows(queries.ingest_readings(spark, data))) == ""
     latest = read_output(spark, f"{out}/latest_readings", jobs.LATEST_READINGS).drop("bucket")
     assert diff(spark_rows(latest), spark_rows(queries.latest_readings(spark, data))) == ""
 
