@@ -30,10 +30,14 @@ def zone_assignments(runs: DataFrame) -> DataFrame:
     range are zones ('+7', '7.0' give 7); other tokens select nothing; a null
     list gives no rows and the empty string gives zone 0.
     """
+    return zone_tokens(runs).distinct()
+
+
+def zone_tokens(runs: DataFrame) -> DataFrame:
+    """(run_id, zone) per selecting token, repeats kept (no shuffle)."""
     tokens = runs.select("run_id", F.explode(F.split(F.col("zones"), ",", -1)).alias("token"))
     return (tokens.select("run_id", zone_number(F.col("token")).alias("zone"))
-            .filter(F.col("zone").isNotNull())
-            .distinct())
+            .filter(F.col("zone").isNotNull()))
 
 
 def expected_devices(zone_rows: DataFrame, devices: DataFrame) -> DataFrame:
@@ -44,7 +48,9 @@ def expected_devices(zone_rows: DataFrame, devices: DataFrame) -> DataFrame:
     address the lowest registry_pos wins, as the first match in registry
     order does.  The minimum of a struct led by registry_pos is a plain
     aggregate with a map-side partial step, so a much-repeated address never
-    piles up in one task.
+    piles up in one task.  ``zone_rows`` may repeat a (run_id, zone) pair
+    (``zone_tokens``): the aggregate collapses the repeats, so no separate
+    distinct is needed.
     """
     active = devices.filter(F.col("active") & F.col("zone").isNotNull()).select(*REGISTRY_COLUMNS)
     pairs = zone_rows.join(active, "zone")

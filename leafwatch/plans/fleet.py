@@ -49,7 +49,7 @@ class FleetLogs:
 
     @cached_property
     def expected(self) -> DataFrame:
-        return registry.expected_devices(self.zone_rows, self.devices)
+        return registry.expected_devices(registry.zone_tokens(self.runs), self.devices)
 
     def freeze_registry(self) -> None:
         """Take one snapshot of the registry selection for the rest of the job.

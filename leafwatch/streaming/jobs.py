@@ -108,7 +108,7 @@ class Registry:
     @classmethod
     def snapshot(cls, runs: DataFrame, devices: DataFrame) -> "Registry":
         runs = runs.checkpoint(eager=True)
-        expected = registry.expected_devices(registry.zone_assignments(runs), devices)
+        expected = registry.expected_devices(registry.zone_tokens(runs), devices)
         return cls(runs=runs, expected=expected.checkpoint(eager=True))
 
     def run_dates(self) -> DataFrame:
