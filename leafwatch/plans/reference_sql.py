@@ -119,9 +119,9 @@ readings AS (
   WHERE p.outcome = 'ok' AND p.read_at IS NOT NULL),
 strikes AS (
   SELECT poll_id, run_id, device, started_at, strike, strike_at,
-         sum(CASE WHEN strike THEN 1 ELSE 0 END) OVER (
+         CAST(sum(CASE WHEN strike THEN 1 ELSE 0 END) OVER (
            PARTITION BY run_id, device ORDER BY started_at, poll_id
-           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS strikes
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS strikes
   FROM flags),
 evictions AS (
   SELECT run_id, device, poll_id, strike_at AS evicted_at FROM strikes
