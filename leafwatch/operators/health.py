@@ -40,12 +40,15 @@ def running_strikes(flags: DataFrame) -> DataFrame:
                           "strike_at")
 
 
-def evictions(strikes: DataFrame, max_strikes: int = MAX_STRIKES) -> DataFrame:
+def evictions(strikes: DataFrame, max_strikes: int | None = MAX_STRIKES) -> DataFrame:
     """Devices unbound at exactly their ``max_strikes``-th strike in a run.
 
     At most one row per (run_id, device), since counts never fall back.
+    ``max_strikes=None`` reproduces a collector whose registry rows carry no
+    initial error count: the count is never a number, so nobody is evicted.
     """
-    return (strikes.filter(F.col("strike") & (F.col("strikes") == max_strikes))
+    hit = F.lit(False) if max_strikes is None else F.col("strikes") == max_strikes
+    return (strikes.filter(F.col("strike") & hit)
             .select("run_id", "device", "poll_id", F.col("strike_at").alias("evicted_at")))
 
 

@@ -183,3 +183,13 @@ def test_attempt_missing_log(spark, scratch):
                        (2, 1, at(1860), 0, "Not able to find: "),
                        (2, 2, at(1950), 0, "Not able to find: "),
                        (2, 3, at(2040), 0, "Not able to find: ")])
+
+
+def test_no_eviction_without_an_initial_count(spark, scratch):
+    from leafwatch.operators import health
+    from leafwatch.plans.fleet import FleetLogs
+    polls = [poll(1, 1, A, 100, duration_ms=None), poll(2, 1, A, 200, duration_ms=None)]
+    folder = write_logs(spark, scratch, devices=[device(A)], runs=[run(1)], polls=polls)
+    strikes = FleetLogs(spark, folder).strikes
+    assert health.evictions(strikes).count() == 1
+    assert health.evictions(strikes, max_strikes=None).count() == 0
