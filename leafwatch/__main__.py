@@ -6,8 +6,9 @@
     python -m leafwatch query     NAME DATA_DIR OUT_DIR
 
 DATA_DIR holds devices, runs, sightings, polls and schedules as Parquet.
-Set ``spark.checkpoint.dir`` (for example with ``--conf`` in spark-submit) to a
-shared folder; the jobs keep their registry snapshots there.
+Set ``spark.checkpoint.dir`` (with ``--conf`` in spark-submit, or
+``--checkpoint-dir``) to a shared folder; the jobs keep their registry
+snapshots there.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from leafwatch.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="leafwatch")
+    parser.add_argument("--checkpoint-dir", help="shared folder for spark.checkpoint.dir, "
+                        "when the session does not name one")
+    parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("ingest", help="polls to readings and quarantined rejects")
     p.add_argument("data_dir")
@@ -42,7 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("out_dir")
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    spark = build_session(args.master, conf=conf)
     if args.command == "ingest":
         print(jobs.ingest_readings_job(spark, args.data_dir, f"{args.out_dir}/readings",
                                        f"{args.out_dir}/rejected_polls"))

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from leafwatch.operators import discovery, health, payloads, readings, registry
+from leafwatch.session import snapshot_table
 from leafwatch.sources import tables
 
 
@@ -54,12 +55,12 @@ class FleetLogs:
     def freeze_registry(self) -> None:
         """Take one snapshot of the registry selection for the rest of the job.
 
-        The expected-device table is written once to the checkpoint folder
-        (``spark.checkpoint.dir``) and its lineage cut: every later step sees
-        the same rows even if the registry files change meanwhile, and a lost
+        The expected-device table is written once below the shared folder
+        (``spark.checkpoint.dir``) and read back: every later step sees the
+        same rows even if the registry files change meanwhile, and a lost
         executor does not recompute the selection.
         """
-        self.__dict__["expected"] = self.expected.checkpoint(eager=True)
+        self.__dict__["expected"] = snapshot_table(self.spark, self.expected, "registry-snapshot")
 
     # Discovery.
     @cached_property

@@ -69,3 +69,16 @@ def shared_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def snapshot_table(spark: SparkSession, df, name: str):
+    """Write ``df`` once as a Parquet table below the shared folder and read it back.
+
+    Later steps see exactly these rows and none of the lineage behind them.
+    Unlike ``DataFrame.checkpoint`` the write goes through adaptive query
+    execution, so a small snapshot becomes a few files, not one per shuffle
+    partition.
+    """
+    path = new_job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Streaming jobs over the sighting and poll logs.
 
 ``runs`` and ``devices`` are static: each job takes one snapshot of them when
-it starts (checkpointed to ``spark.checkpoint.dir``).  Output folders and the
+it starts (written below ``spark.checkpoint.dir``).  Output folders and the
 stream checkpoint are given by the caller; a restart with the same checkpoint
 resumes after the last committed micro-batch, and the writers below make a
 replayed micro-batch harmless.
@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 from leafwatch import schemas
 from leafwatch.functions.timecols import utc_date
 from leafwatch.operators import discovery, health, payloads, readings, registry
+from leafwatch.session import snapshot_table
 from leafwatch.sources.sinks import ensure_table
 from leafwatch.streaming.io import (
     append_new,
@@ -107,9 +108,11 @@ class Registry:
 
     @classmethod
     def snapshot(cls, runs: DataFrame, devices: DataFrame) -> "Registry":
-        runs = runs.checkpoint(eager=True)
+        """Write runs and the expected devices once below the shared folder."""
+        spark = runs.sparkSession
+        runs = snapshot_table(spark, runs, "runs-snapshot")
         expected = registry.expected_devices(registry.zone_tokens(runs), devices)
-        return cls(runs=runs, expected=expected.checkpoint(eager=True))
+        return cls(runs=runs, expected=snapshot_table(spark, expected, "registry-snapshot"))
 
     def run_dates(self) -> DataFrame:
         return self.runs.select("run_id", "run_started_at",
@@ -177,7 +180,8 @@ def upsert_latest(spark: SparkSession, latest: DataFrame, path: str) -> None:
               .withColumn("bucket",
                           F.pmod(F.xxhash64("device"), F.lit(LATEST_BUCKETS)).cast("int")))
     # Cut the lineage to the stored files before overwriting them.
-    replace_touched(spark, merged.checkpoint(eager=True), path, LATEST_READINGS, "bucket")
+    replace_touched(spark, snapshot_table(spark, merged, "latest-merge"), path, LATEST_READINGS,
+                    "bucket")
 
 
 # Sightings.
