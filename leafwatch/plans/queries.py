@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 
-from leafwatch.operators import discovery, health, payloads, readings, registry, reports
+from leafwatch.operators import discovery, health, logs, payloads, readings, registry, reports
 from leafwatch.plans.fleet import FleetLogs
 from leafwatch.sources import tables
 
@@ -356,3 +356,14 @@ def attempt_missing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 'Not able to find' line at the end of every scan attempt that ran to its end."""
     fleet = FleetLogs(spark, data_dir)
     return discovery.attempt_missing_log(fleet.runs, fleet.expected, fleet.intervals, fleet.rounds)
+
+
+def collector_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line the fleet's collectors log, with time, level and kind."""
+    fleet = FleetLogs(spark, data_dir)
+    return logs.collector_log(
+        fleet.runs, registry.device_counts(fleet.runs, fleet.expected), fleet.unassigned,
+        fleet.intervals, fleet.rounds,
+        discovery.attempt_missing_log(fleet.runs, fleet.expected, fleet.intervals, fleet.rounds),
+        fleet.facts, fleet.expected, health.timeout_alerts(fleet.strikes, fleet.expected),
+        fleet.readings)

@@ -672,3 +672,58 @@ FROM attempt_ends t LEFT JOIN expected e ON e.run_id = t.run_id
 GROUP BY t.run_id, t.round, t.attempt, t.logged_at
 """
 EXACT["attempt_missing_log"] = ATTEMPT_MISSING_LOG
+
+_ATTEMPT_FINAL = "\nSELECT t.run_id, t.round, t.attempt, t.logged_at, count(e.registry_pos)"
+_ZONE_OF_TOKEN = r"""CASE WHEN regexp_replace(tok, '^\s+|\s+$', '', 'g') = '' THEN 0
+  WHEN regexp_full_match(regexp_replace(tok, '^\s+|\s+$', '', 'g'),
+                         '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+   AND TRY_CAST(regexp_replace(tok, '^\s+|\s+$', '', 'g') AS DOUBLE)
+       = floor(TRY_CAST(regexp_replace(tok, '^\s+|\s+$', '', 'g') AS DOUBLE))
+   AND TRY_CAST(regexp_replace(tok, '^\s+|\s+$', '', 'g') AS DOUBLE)
+       BETWEEN -2147483648 AND 2147483647
+  THEN CAST(TRY_CAST(regexp_replace(tok, '^\s+|\s+$', '', 'g') AS DOUBLE) AS INTEGER) END"""
+
+# Every log line of every run: the union of the lines each event produces.
+COLLECTOR_LOG = ATTEMPT_MISSING_LOG.split(_ATTEMPT_FINAL)[0] + ",\nattempt_log AS (" \
+    + _ATTEMPT_FINAL + ATTEMPT_MISSING_LOG.split(_ATTEMPT_FINAL)[1] + ")\n" + """
+SELECT r.run_id, r.run_started_at AS logged_at, 'error' AS level, 'no_devices' AS event,
+       CAST(NULL AS BIGINT) AS source_id,
+       'No devices assigned to zone ' || array_to_string(list_transform(string_split(r.zones, ','),
+          lambda tok: coalesce(CAST(""" + _ZONE_OF_TOKEN + """ AS VARCHAR), 'NaN')), ',')
+         AS message
+FROM runs_d r WHERE NOT EXISTS (SELECT 1 FROM expected e WHERE e.run_id = r.run_id)
+UNION ALL
+SELECT run_id, seen_at, 'info', 'unassigned', sighting_id, message FROM unassigned
+UNION ALL
+SELECT i.run_id, i.bound_at, 'info', 'found', i.sighting_id,
+       'Found peripheral: ' || coalesce(e.location, 'null') || ' - ' || coalesce(e.plant, 'null')
+       || ' (' || coalesce(e.device, 'null') || ')'
+FROM intervals i JOIN expected e ON i.run_id = e.run_id AND i.device = e.device
+UNION ALL
+SELECT run_id, ended_at, 'info', 'found_all', NULL, 'Found all devices' FROM round_rows
+WHERE status = 'complete'
+UNION ALL
+SELECT run_id, logged_at, 'error', 'not_found', NULL, message FROM attempt_log
+UNION ALL
+SELECT run_id, ended_at, 'error', 'retry_limit', NULL,
+       'Max discovery retry hit. Processing found peripheral(s)' FROM round_rows
+WHERE status = 'exhausted'
+UNION ALL
+SELECT f.run_id, f.started_at, 'error', 'mode_mismatch', f.poll_id,
+       coalesce(e.device, '') || ' failed to update to realtime mode'
+FROM flags f LEFT JOIN expected e ON f.run_id = e.run_id AND f.device = e.device
+WHERE f.outcome = 'mode_mismatch'
+UNION ALL
+SELECT s.run_id, s.strike_at, 'error', 'strike', s.poll_id,
+  CASE WHEN s.strikes = 2
+       THEN 'Max connection/processing error retry hit. Device needs manual reset: '
+       ELSE 'Peripheral connection/processing timeout: ' END
+  || coalesce(e.location, 'null') || ' - ' || coalesce(e.plant, 'null') || ' ('
+  || coalesce(e.device, 'null') || ')'
+FROM strikes s LEFT JOIN expected e ON s.run_id = e.run_id AND s.device = e.device
+WHERE s.strike
+UNION ALL
+SELECT run_id, time, 'info', 'saved', poll_id,
+       'Saved data: ' || location || ' - ' || plant || ' (' || device || ')' FROM readings
+"""
+EXACT["collector_log"] = COLLECTOR_LOG

@@ -193,3 +193,23 @@ def test_no_eviction_without_an_initial_count(spark, scratch):
     strikes = FleetLogs(spark, folder).strikes
     assert health.evictions(strikes).count() == 1
     assert health.evictions(strikes, max_strikes=None).count() == 0
+
+
+def test_collector_log_lines(spark, scratch):
+    sights = [sighting(1, 1, 10, A), sighting(2, 1, 20, "ff:00:00:00:00:ff")]
+    polls = [poll(1, 1, A, 1200), poll(2, 1, A, 2400, mode=bytes.fromhex("c01f"))]
+    folder = write_logs(spark, scratch, devices=[device(A, location="A", plant="p")],
+                        runs=[run(1), run(2, "4,,x")], sightings=sights, polls=polls)
+    got = rows(q.collector_log(spark, folder), "run_id", "event", "message")
+    assert got == srt([
+        (1, "unassigned", "Found device not assigned to zone: ff:00:00:00:00:ff"),
+        (1, "found", f"Found peripheral: A - p ({A})"),
+        (1, "found_all", "Found all devices"),
+        (1, "not_found", "Not able to find: "),
+        (1, "not_found", "Not able to find: "),
+        (1, "not_found", "Not able to find: "),
+        (1, "retry_limit", "Max discovery retry hit. Processing found peripheral(s)"),
+        (1, "mode_mismatch", f"{A} failed to update to realtime mode"),
+        (1, "strike", f"Peripheral connection/processing timeout: A - p ({A})"),
+        (1, "saved", f"Saved data: A - p ({A})"),
+        (2, "no_devices", "No devices assigned to zone 4,0,NaN")])
