@@ -301,3 +301,24 @@ def _recompute(spark: SparkSession, touched: list, reg: Registry, accepted_path:
             changes = health.device_state_changes(intervals, strikes, evicted)
             replace_touched(spark, dated(changes), f"{out_dir}/device_state_changes",
                             STATE_CHANGES, "run_date")
+
+
+# Landing of the raw logs.
+def land_stream(spark: SparkSession, source_path: str, schema: StructType, key: str,
+                time_col: str, out_path: str, checkpoint: str, available_now: bool = True,
+                max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Land a raw log (sightings or polls) as a table with one row per id.
+
+    Rows are stored by the UTC date of ``time_col`` (``event_date``; null
+    times in the null partition) and appended only when their id is not
+    stored yet, so redelivered copies are dropped however late they come.
+    """
+    stored_schema = StructType(list(schema.fields)).add("event_date", DateType(), True)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.distinct().withColumn("event_date", utc_date(F.col(time_col)))
+        append_new(spark, rows, out_path, stored_schema, [key], "event_date")
+
+    stream = (spark.readStream.schema(schema).format("parquet")
+              .option("maxFilesPerTrigger", max_files_per_trigger or 1000).load(source_path))
+    return _start(stream, process, checkpoint, available_now, f"land_{key}")

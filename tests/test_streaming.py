@@ -60,3 +60,16 @@ def test_fleet_state_stream_equals_batch(spark, data_root, scratch):
         got = read_output(spark, f"{out}/{name}", schema).drop("run_date")
         want = getattr(queries, name)(spark, data)
         assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) == "", name
+
+
+def test_landing_streams_equal_batch_scans(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    for table, schema, key, time_col in [("sightings", schemas.SIGHTINGS, "sighting_id", "seen_at"),
+                                         ("polls", schemas.POLLS, "poll_id", "started_at")]:
+        base = f"{scratch}/{table}"
+        out = f"{base}/landed"
+        _deliver_in_halves(spark, data, [table], base, lambda src, cp: jobs.land_stream(
+            spark, src[table], schema, key, time_col, out, cp, max_files_per_trigger=1))
+        landed = spark.read.parquet(out).drop("event_date").select(*schema.fieldNames())
+        batch = getattr(queries, f"scan_{table}")(spark, data)
+        assert diff(spark_rows(landed), spark_rows(batch)) == "", table
