@@ -213,3 +213,24 @@ def test_collector_log_lines(spark, scratch):
         (1, "strike", f"Peripheral connection/processing timeout: A - p ({A})"),
         (1, "saved", f"Saved data: A - p ({A})"),
         (2, "no_devices", "No devices assigned to zone 4,0,NaN")])
+
+
+def test_duplicate_registry_id_does_not_double_readings(spark, scratch):
+    folder = write_logs(spark, scratch,
+                        devices=[device(A, pos=9, location="second"),
+                                 device(A, pos=3, location="first")],
+                        runs=[run(1)], polls=[poll(1, 1, A, 0)])
+    got = rows(q.ingest_readings(spark, folder), "poll_id", "location")
+    assert got == [(1, "first")]
+    dup = rows(q.duplicate_registry_ids(spark, folder), "device", "rows", "first_pos", "positions")
+    assert dup == [(A, 2, 3, [3, 9])]
+
+
+def test_run_without_sightings_misses_everything(spark, scratch):
+    folder = write_logs(spark, scratch, devices=[device(A, pos=1), device(B, pos=2)],
+                        runs=[run(1)])
+    rounds = rows(q.discovery_rounds(spark, folder), "round", "status", "bound", "missing")
+    assert rounds == [(1, "exhausted", 0, 2), (2, "exhausted", 0, 2)]
+    assert rows(q.missing_devices(spark, folder), "device") == srt([(A,), (B,)])
+    outcome = rows(q.discovery_outcomes(spark, folder), "expected", "found", "missing", "complete")
+    assert outcome == [(2, 0, 2, False)]
