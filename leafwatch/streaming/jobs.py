@@ -316,8 +316,12 @@ def land_stream(spark: SparkSession, source_path: str, schema: StructType, key:
     stored_schema = StructType(list(schema.fields)).add("event_date", DateType(), True)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().withColumn("event_date", utc_date(F.col(time_col)))
-        append_new(spark, rows, out_path, stored_schema, [key], "event_date")
+        rows = (batch.distinct().withColumn("event_date", utc_date(F.col(time_col)))
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            append_new(spark, rows, out_path, stored_schema, [key], "event_date")
+        finally:
+            rows.unpersist()
 
     stream = (spark.readStream.schema(schema).format("parquet")
               .option("maxFilesPerTrigger", max_files_per_trigger or 1000).load(source_path))
