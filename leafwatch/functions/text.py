@@ -41,3 +41,10 @@ def zone_number(token: Column) -> Column:
     as_int = as_double.try_cast("int")
     whole = t.rlike(DECIMAL_PATTERN) & (as_int.cast("double") == as_double)
     return F.when(t == "", F.lit(0)).when(whole, as_int)
+
+
+def zone_list_text(zones: Column) -> Column:
+    """The parsed zone list as the collector prints it: numbers joined by commas, junk as NaN."""
+    tokens = F.split(zones, ",", -1)
+    return F.array_join(F.transform(tokens, lambda t: F.coalesce(
+        zone_number(t).cast("string"), F.lit("NaN"))), ",")

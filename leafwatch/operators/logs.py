@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafwatch.functions.text import device_label, zone_number
+from leafwatch.functions.text import device_label, zone_list_text
 
 LOG_COLUMNS = ["run_id", "logged_at", "level", "event", "source_id", "message"]
 
@@ -24,13 +24,6 @@ def _line(df: DataFrame, logged_at, level: str, event: str, source_id, message)
                      message.alias("message"))
 
 
-def zone_list_text(zones):
-    """The parsed zone list as the collector prints it: numbers joined by commas, junk as NaN."""
-    tokens = F.split(zones, ",", -1)
-    return F.array_join(F.transform(tokens, lambda t: F.coalesce(
-        zone_number(t).cast("string"), F.lit("NaN"))), ",")
-
-
 def collector_log(runs: DataFrame, counts: DataFrame, unassigned: DataFrame,
                   intervals: DataFrame, rounds: DataFrame, attempt_log: DataFrame,
                   flags: DataFrame, expected: DataFrame, alerts: DataFrame,

@@ -7,7 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafwatch.functions.text import ADDRESS_PATTERN, normalized_address, zone_number
+from leafwatch.functions.text import (
+    ADDRESS_PATTERN,
+    normalized_address,
+    zone_list_text,
+    zone_number,
+)
 
 REGISTRY_COLUMNS = ["device", "registry_pos", "location", "plant", "zone",
                     "thresholdMoisture", "thresholdFertilizer"]
@@ -79,7 +84,7 @@ def no_device_messages(counts: DataFrame, runs: DataFrame) -> DataFrame:
     zones = runs.select("run_id", "zones").distinct()
     return (counts.filter("no_devices").join(zones, "run_id")
             .select("run_id", F.concat(F.lit("No devices assigned to zone "),
-                                       F.coalesce(F.col("zones"), F.lit("null"))).alias("message")))
+                                       zone_list_text(F.col("zones"))).alias("message")))
 
 
 def duplicate_registry_ids(devices: DataFrame) -> DataFrame:

@@ -24,3 +24,19 @@ def test_cluster_conf_sizes_partitions():
     conf = cluster_conf(100 * 2**40)
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
     assert int(cluster_conf(1)["spark.sql.shuffle.partitions"]) == 200
+
+
+def test_discovery_command_writes_outcomes_and_logs(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    main(["discovery", data, f"{scratch}/disc"])
+    outcomes = spark.read.parquet(f"{scratch}/disc/discovery_outcomes")
+    assert diff(spark_rows(outcomes), spark_rows(queries.discovery_outcomes(spark, data))) == ""
+    for name, query in [("unassigned_sightings", queries.unassigned_sightings),
+                        ("missing_report", queries.missing_report),
+                        ("discovery_rounds", queries.discovery_rounds)]:
+        written = spark.read.parquet(f"{scratch}/disc/{name}")
+        assert written.count() == query(spark, data).count(), name
+    no_devices = spark.read.parquet(f"{scratch}/disc/no_device_runs")
+    expected = queries.device_counts(spark, data).filter("no_devices").count()
+    assert no_devices.count() == expected
+    assert all(r["message"].startswith("No devices assigned to zone ") for r in no_devices.collect())
