@@ -5,7 +5,8 @@ import pytest
 from leafwatch.plans import queries
 
 NAMES = ["ingest_readings", "run_summary", "discovery_outcomes", "device_state_changes",
-         "sweep_rosters", "unassigned_reasons", "device_reliability", "poll_cycles"]
+         "sweep_rosters", "unassigned_reasons", "device_reliability", "poll_cycles",
+         "attempt_missing_log", "collector_log", "unpolled_devices", "running_strikes"]
 
 
 def _plan(df) -> str:
