@@ -230,10 +230,10 @@ def fleet_state_stream(spark: SparkSession, sightings_path: str, polls_path: str
 
     The state of a run (its accepted sightings and classified polls) is kept
     in two append-only logs partitioned by the run's start date.  After a
-    micro-batch is logged, the requested outputs are recomputed with the
-    batch operators for the run dates it touched and those partitions are
-    replaced, so events are applied in event-time order per run and device
-    however late they arrive, and nothing is ever dropped.
+    micro-batch is logged, the requested outputs of the runs it touched are
+    recomputed from the logs with the batch operators and merged into their
+    run-date partitions, so events are applied in event-time order per run
+    and device however late they arrive, and nothing is ever dropped.
     """
     accepted_path = f"{out_dir}/_log/accepted_sightings"
     polls_log_path = f"{out_dir}/_log/polls"
@@ -252,10 +252,14 @@ def fleet_state_stream(spark: SparkSession, sightings_path: str, polls_path: str
             append_new(spark, flags, polls_log_path, POLL_LOG, ["poll_id"], "run_date")
             touched = sorted(set(partition_values(accepted, "run_date"))
                              | set(partition_values(flags, "run_date")), key=str)
+            if touched:
+                touched_runs = snapshot_table(
+                    spark, accepted.select("run_id").unionByName(flags.select("run_id")).distinct(),
+                    "touched-runs")
+                _recompute(spark, touched, touched_runs, reg, accepted_path, polls_log_path,
+                           out_dir, outputs)
         finally:
             batch.unpersist()
-        if touched:
-            _recompute(spark, touched, reg, accepted_path, polls_log_path, out_dir, outputs)
 
     sight_stream = stream_sightings(spark, sightings_path,
                                     max_files_per_trigger=max_files_per_trigger)
@@ -269,38 +273,50 @@ def fleet_state_stream(spark: SparkSession, sightings_path: str, polls_path: str
     return _start(events, process, checkpoint, available_now, "fleet_state")
 
 
-def _recompute(spark: SparkSession, touched: list, reg: Registry, accepted_path: str,
-               polls_log_path: str, out_dir: str, outputs: tuple[str, ...]) -> None:
-    accepted = (spark.read.schema(ACCEPTED_LOG).parquet(accepted_path)
-                .filter(in_partitions("run_date", touched)))
-    flags = (spark.read.schema(POLL_LOG).parquet(polls_log_path)
-             .filter(in_partitions("run_date", touched)))
+def _recompute(spark: SparkSession, touched: list, touched_runs: DataFrame, reg: Registry,
+               accepted_path: str, polls_log_path: str, out_dir: str,
+               outputs: tuple[str, ...]) -> None:
+    """Recompute the requested outputs of the runs a micro-batch touched.
+
+    Every derived row depends on its own run only, so the runs of a touched
+    partition that received no event keep their stored rows, and only the
+    touched runs go through the operators again.
+    """
+    def events(path: str, schema: StructType) -> DataFrame:
+        return (spark.read.schema(schema).parquet(path).filter(in_partitions("run_date", touched))
+                .join(touched_runs, "run_id", "left_semi"))
+
+    accepted = events(accepted_path, ACCEPTED_LOG)
+    flags = events(polls_log_path, POLL_LOG)
     runs = (reg.run_dates().filter(in_partitions("run_date", touched))
-            .select("run_id", "run_started_at"))
+            .join(touched_runs, "run_id", "left_semi").select("run_id", "run_started_at"))
     run_date = reg.run_dates().select("run_id", "run_date")
 
-    def dated(df: DataFrame) -> DataFrame:
-        return df.join(run_date, "run_id", "left")
+    def replace(fresh: DataFrame, name: str, schema: StructType) -> None:
+        path = f"{out_dir}/{name}"
+        ensure_table(spark, path, schema, "run_date")
+        kept = (spark.read.schema(schema).parquet(path).filter(in_partitions("run_date", touched))
+                .join(touched_runs, "run_id", "left_anti"))
+        merged = kept.unionByName(fresh.join(run_date, "run_id", "left").select(*schema.fieldNames()))
+        # Cut the lineage to the stored files before replacing them.
+        replace_touched(spark, snapshot_table(spark, merged, f"{name}-merge"), path, schema,
+                        "run_date")
 
     if "distinct_sightings" in outputs:
-        replace_touched(spark, discovery.distinct_sightings(accepted).join(run_date, "run_id"),
-                        f"{out_dir}/distinct_sightings", DISTINCT_SIGHTINGS, "run_date")
+        replace(discovery.distinct_sightings(accepted), "distinct_sightings", DISTINCT_SIGHTINGS)
     if "poll_cycles" in outputs:
-        replace_touched(spark, health.poll_cycles(flags, runs).join(run_date, "run_id"),
-                        f"{out_dir}/poll_cycles", POLL_CYCLES, "run_date")
+        replace(health.poll_cycles(flags, runs), "poll_cycles", POLL_CYCLES)
     if "discovery_rounds" in outputs or "device_state_changes" in outputs:
         matched = discovery.match_sightings(accepted.drop("run_date"), reg.expected)
         strikes = health.running_strikes(flags)
         evicted = health.evictions(strikes)
         intervals = health.binding_intervals(matched, evicted)
         if "discovery_rounds" in outputs:
-            rounds = health.discovery_rounds(runs, reg.expected, intervals)
-            replace_touched(spark, dated(rounds), f"{out_dir}/discovery_rounds",
-                            DISCOVERY_ROUNDS, "run_date")
+            replace(health.discovery_rounds(runs, reg.expected, intervals), "discovery_rounds",
+                    DISCOVERY_ROUNDS)
         if "device_state_changes" in outputs:
-            changes = health.device_state_changes(intervals, strikes, evicted)
-            replace_touched(spark, dated(changes), f"{out_dir}/device_state_changes",
-                            STATE_CHANGES, "run_date")
+            replace(health.device_state_changes(intervals, strikes, evicted),
+                    "device_state_changes", STATE_CHANGES)
 
 
 # Landing of the raw logs.
