@@ -9,7 +9,7 @@ each micro-batch with ``foreachBatch``:
   restart never doubles a row, and no watermark ever drops a late one;
 * stateful outputs (round results, state changes, cycle counts, one row per
   scan attempt) keep their state as event logs partitioned by the run's start
-  date and are recomputed, with the batch operators, for just the run dates a
+  date and are recomputed, with the batch operators, for just the runs a
   micro-batch touched.  Results therefore equal the batch answer once all
   input has arrived, whatever the arrival order.
 """
