@@ -4,6 +4,8 @@
     python -m leafwatch discovery DATA_DIR OUT_DIR
     python -m leafwatch backfill  DATA_DIR READINGS_DIR FROM_DATE TO_DATE
     python -m leafwatch query     NAME DATA_DIR OUT_DIR
+    python -m leafwatch stream-ingest POLLS_SOURCE DATA_DIR OUT_DIR CHECKPOINT [--continuous]
+    python -m leafwatch stream-state  SIGHTINGS_SOURCE POLLS_SOURCE DATA_DIR OUT_DIR CHECKPOINT
 
 DATA_DIR holds devices, runs, sightings, polls and schedules as Parquet.
 Set ``spark.checkpoint.dir`` (with ``--conf`` in spark-submit, or
@@ -18,7 +20,9 @@ import datetime as dt
 import inspect
 
 from leafwatch.plans import jobs, queries
+from leafwatch.plans.fleet import FleetLogs
 from leafwatch.session import build_session
+from leafwatch.streaming import jobs as streams
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -38,6 +42,23 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("readings_dir")
     p.add_argument("from_date", type=dt.date.fromisoformat)
     p.add_argument("to_date", type=dt.date.fromisoformat)
+    p = sub.add_parser("stream-ingest", help="readings, quarantine and latest readings from a "
+                       "poll file stream")
+    p.add_argument("polls_source")
+    p.add_argument("data_dir", help="folder with the runs and devices tables")
+    p.add_argument("out_dir")
+    p.add_argument("checkpoint")
+    p.add_argument("--continuous", action="store_true",
+                   help="keep running with a 20-minute trigger instead of stopping when idle")
+    p = sub.add_parser("stream-state", help="round results, device states and cycle counts from "
+                       "the sighting and poll file streams")
+    p.add_argument("sightings_source")
+    p.add_argument("polls_source")
+    p.add_argument("data_dir", help="folder with the runs and devices tables")
+    p.add_argument("out_dir")
+    p.add_argument("checkpoint")
+    p.add_argument("--continuous", action="store_true",
+                   help="keep running with a 20-minute trigger instead of stopping when idle")
     p = sub.add_parser("query", help="run a named batch query and write it as Parquet")
     p.add_argument("name", choices=sorted(
         n for n, f in inspect.getmembers(queries, inspect.isfunction)
@@ -54,6 +75,18 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "discovery":
         outcomes = jobs.discovery_job(spark, args.data_dir, args.out_dir)
         outcomes.write.mode("overwrite").parquet(f"{args.out_dir}/discovery_outcomes")
+    elif args.command in ("stream-ingest", "stream-state"):
+        fleet = FleetLogs(spark, args.data_dir)
+        reg = streams.Registry.snapshot(fleet.runs, fleet.devices)
+        if args.command == "stream-ingest":
+            query = streams.ingest_readings_stream(spark, args.polls_source, reg, args.out_dir,
+                                                   args.checkpoint, keep_latest=True,
+                                                   available_now=not args.continuous)
+        else:
+            query = streams.fleet_state_stream(spark, args.sightings_source, args.polls_source,
+                                               reg, args.out_dir, args.checkpoint,
+                                               available_now=not args.continuous)
+        query.awaitTermination()
     elif args.command == "backfill":
         jobs.backfill_readings_job(spark, args.data_dir, args.readings_dir, args.from_date,
                                    args.to_date)

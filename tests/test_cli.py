@@ -40,3 +40,12 @@ def test_discovery_command_writes_outcomes_and_logs(spark, data_root, scratch):
     expected = queries.device_counts(spark, data).filter("no_devices").count()
     assert no_devices.count() == expected
     assert all(r["message"].startswith("No devices assigned to zone ") for r in no_devices.collect())
+
+
+def test_stream_ingest_command(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{data}/polls.parquet").write.parquet(f"{scratch}/incoming")
+    main(["stream-ingest", f"{scratch}/incoming", data, f"{scratch}/out", f"{scratch}/cp"])
+    readings = spark.read.parquet(f"{scratch}/out/readings").drop("reading_date")
+    want = queries.ingest_readings(spark, data).drop("reading_date")
+    assert diff(spark_rows(readings.select(*want.columns)), spark_rows(want)) == ""
