@@ -246,10 +246,12 @@ def fleet_state_stream(spark: SparkSession, sightings_path: str, polls_path: str
             polls = batch.filter(F.col("kind") == "p").select("p.*")
             accepted = discovery.accepted_sightings(sight, reg.runs)
             accepted = accepted.withColumn("run_date", utc_date(F.col("run_started_at")))
-            append_new(spark, accepted, accepted_path, ACCEPTED_LOG, ["sighting_id"], "run_date")
+            append_new(spark, accepted, accepted_path, ACCEPTED_LOG, ["sighting_id"], "run_date",
+                       sort_by=["run_id"])
             flags = (payloads.poll_facts(polls, decode=False)
                      .join(run_dates.select("run_id", "run_date"), "run_id", "left"))
-            append_new(spark, flags, polls_log_path, POLL_LOG, ["poll_id"], "run_date")
+            append_new(spark, flags, polls_log_path, POLL_LOG, ["poll_id"], "run_date",
+                       sort_by=["run_id"])
             touched = sorted(set(partition_values(accepted, "run_date"))
                              | set(partition_values(flags, "run_date")), key=str)
             if touched:
@@ -282,9 +284,16 @@ def _recompute(spark: SparkSession, touched: list, touched_runs: DataFrame, reg:
     partition that received no event keep their stored rows, and only the
     touched runs go through the operators again.
     """
+    # The id range of the touched runs (two numbers): a filter the semi-join
+    # implies, pushed to Parquet so row groups of other runs are skipped
+    # (the logs are sorted by run_id within each file).
+    low, high = touched_runs.agg(F.min("run_id"), F.max("run_id")).first()
+
     def events(path: str, schema: StructType) -> DataFrame:
-        return (spark.read.schema(schema).parquet(path).filter(in_partitions("run_date", touched))
-                .join(touched_runs, "run_id", "left_semi"))
+        stored = spark.read.schema(schema).parquet(path).filter(in_partitions("run_date", touched))
+        if low is not None:
+            stored = stored.filter(F.col("run_id").between(low, high))
+        return stored.join(touched_runs, "run_id", "left_semi")
 
     accepted = events(accepted_path, ACCEPTED_LOG)
     flags = events(polls_log_path, POLL_LOG)
