@@ -1,5 +1,6 @@
 """Streams equal the batch answer after out-of-order delivery and a restart."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -62,8 +63,9 @@ def test_fleet_state_stream_equals_batch(spark, data_root, scratch):
         assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) == "", name
 
 
-def test_landing_streams_equal_batch_scans(spark, data_root, scratch):
-    data = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landing_streams_equal_batch_scans(spark, data_root, scratch, folder):
+    data = f"{data_root}/{folder}"
     for table, schema, key, time_col in [("sightings", schemas.SIGHTINGS, "sighting_id", "seen_at"),
                                          ("polls", schemas.POLLS, "poll_id", "started_at")]:
         base = f"{scratch}/{table}"
