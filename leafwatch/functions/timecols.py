@@ -21,6 +21,10 @@ def plus_seconds(ts: Column, seconds: float | Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + shift.cast("bigint"))
 
 
+def plus_millis(ts: Column, millis: Column) -> Column:
+    return F.timestamp_micros(F.unix_micros(ts) + millis * 1000)
+
+
 def plus_micros(ts: Column, micros: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + micros)
 

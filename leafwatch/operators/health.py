@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafwatch.functions.text import device_label
@@ -52,6 +52,16 @@ def evictions(strikes: DataFrame, max_strikes: int | None = MAX_STRIKES) -> Data
             .select("run_id", "device", "poll_id", F.col("strike_at").alias("evicted_at")))
 
 
+def evictions_of(struck: DataFrame, max_strikes: int = MAX_STRIKES) -> DataFrame:
+    """The same evictions straight from the strike polls: the ``max_strikes``-th of each device.
+
+    Spark keeps only that many rows per device before the shuffle.
+    """
+    order = Window.partitionBy(*POLL_KEY).orderBy("started_at", "poll_id")
+    return (struck.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") == max_strikes)
+            .select("run_id", "device", "poll_id", F.col("strike_at").alias("evicted_at")))
+
+
 def binding_intervals(matched: DataFrame, evicted: DataFrame) -> DataFrame:
     """Periods ``[bound_at, unbound_at)`` during which each expected device is bound.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafwatch.functions.text import device_label, zone_list_text
+from leafwatch.functions.timecols import plus_millis
 
 LOG_COLUMNS = ["run_id", "logged_at", "level", "event", "source_id", "message"]
 
@@ -26,25 +27,25 @@ def _line(df: DataFrame, logged_at, level: str, event: str, source_id, message)
 
 def collector_log(runs: DataFrame, counts: DataFrame, unassigned: DataFrame,
                   intervals: DataFrame, rounds: DataFrame, attempt_log: DataFrame,
-                  flags: DataFrame, expected: DataFrame, alerts: DataFrame,
+                  errors: DataFrame, expected: DataFrame, alerts: DataFrame,
                   readings: DataFrame) -> DataFrame:
     """Every line the collectors of the fleet log, per run, in time order when sorted.
 
     ``counts`` is ``device_counts``; ``attempt_log`` is ``attempt_missing_log``;
-    ``alerts`` is ``timeout_alerts``; ``flags`` the classified polls.
+    ``alerts`` is ``timeout_alerts``; ``errors`` is ``poll_errors``.  A run that selects no
+    device never scans, so it logs nothing but that.  A reading is saved, and an error logged,
+    when its poll ends.
     """
     null_id = F.lit(None)
     no_devices = (counts.filter("no_devices").join(runs.select("run_id", "zones",
                                                                "run_started_at"), "run_id"))
     registry = expected.select("run_id", "device", "location", "plant")
     bound = intervals.join(registry, ["run_id", "device"])
-    mismatched = (flags.filter(F.col("outcome") == "mode_mismatch")
-                  .join(registry.select("run_id", "device", F.col("device").alias("reg_device")),
-                        ["run_id", "device"], "left"))
+    heard = unassigned.join(counts.filter("NOT no_devices").select("run_id"), "run_id", "left_semi")
     lines = [
         _line(no_devices, F.col("run_started_at"), "error", "no_devices", null_id,
               F.concat(F.lit("No devices assigned to zone "), zone_list_text(F.col("zones")))),
-        _line(unassigned, F.col("seen_at"), "info", "unassigned", F.col("sighting_id"),
+        _line(heard, F.col("seen_at"), "info", "unassigned", F.col("sighting_id"),
               F.col("message")),
         _line(bound, F.col("bound_at"), "info", "found", F.col("sighting_id"),
               F.concat(F.lit("Found peripheral: "),
@@ -55,11 +56,11 @@ def collector_log(runs: DataFrame, counts: DataFrame, unassigned: DataFrame,
         _line(rounds.filter(F.col("status") == "exhausted"), F.col("ended_at"), "error",
               "retry_limit", null_id,
               F.lit("Max discovery retry hit. Processing found peripheral(s)")),
-        _line(mismatched, F.col("started_at"), "error", "mode_mismatch", F.col("poll_id"),
-              F.concat(F.coalesce(F.col("reg_device"), F.lit("")),
-                       F.lit(" failed to update to realtime mode"))),
+        errors.select("run_id", "logged_at", F.lit("error").alias("level"),
+                      F.col("outcome").alias("event"), F.col("poll_id").alias("source_id"),
+                      "message"),
         _line(alerts, F.col("strike_at"), "error", "strike", F.col("poll_id"), F.col("message")),
-        _line(readings, F.col("time"), "info", "saved", F.col("poll_id"),
+        _line(readings, plus_millis(F.col("started_at"), F.col("duration_ms")), "info", "saved", F.col("poll_id"),
               F.concat(F.lit("Saved data: "),
                        device_label(F.col("location"), F.col("plant"), F.col("device")))),
     ]

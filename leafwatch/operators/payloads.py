@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafwatch.functions.binary import int16_le, uint8, uint16_le, uint32_le
-from leafwatch.functions.timecols import plus_seconds
+from leafwatch.functions.timecols import plus_millis, plus_seconds
 
 # Characteristic ids read by the collector (lower-case hex, no dashes).
 FIRMWARE_UUID = "00001a0200001000800000805f9b34fb"
@@ -151,6 +151,39 @@ def poll_facts(polls: DataFrame, decode: bool = True, deadline_ms: int = DEADLIN
     return staged.select(*columns).distinct()
 
 
+def strike_polls(polls: DataFrame, deadline_ms: int = DEADLINE_MS) -> DataFrame:
+    """The polls that count as a strike, one row per poll_id, with the columns evictions need."""
+    staged = with_payloads(polls).withColumn("outcome", outcome())
+    flags = timeout_columns(deadline_ms)
+    return (staged.filter(flags["strike"])
+            .select("poll_id", "run_id", "device", "started_at",
+                    plus_seconds(F.col("started_at"), deadline_ms / 1000).alias("strike_at"))
+            .distinct())
+
+
+def poll_errors(polls: DataFrame) -> DataFrame:
+    """The error line of every poll that failed, with the step that failed.
+
+    A poll that never finished ends in no error.  The line is written when the
+    poll gives up, also after its deadline.
+    """
+    staged = with_payloads(polls).withColumn("outcome", outcome())
+    step = (F.when(F.col("outcome") == "connect_error", "connect")
+            .when(F.col("outcome") == "mode_mismatch", "mode")
+            .when(F.col("outcome") == "disconnect_error", "disconnect")
+            .when(F.coalesce(F.length("firmware"), F.lit(0)) == 0, "firmware")
+            .when(F.col("mode").isNull(), "mode").otherwise("data"))
+    failed = (staged.filter(~F.col("outcome").isin("ok", "hung"))
+              .select("poll_id", "run_id", "device",
+                      plus_millis(F.col("started_at"), F.col("duration_ms")).alias("logged_at"),
+                      "outcome", step.alias("step")).distinct())
+    device = F.coalesce(F.col("device"), F.lit(""))
+    message = F.when(F.col("outcome") == "mode_mismatch",
+                     F.concat(device, F.lit(" failed to update to realtime mode"))
+                     ).otherwise(F.concat(device, F.lit(" failed at step "), F.col("step")))
+    return failed.withColumn("message", message)
+
+
 def classify_polls(facts: DataFrame) -> DataFrame:
     return facts.select("poll_id", "run_id", "device", "started_at", "outcome")
 

@@ -64,11 +64,11 @@ def split_polls(facts: DataFrame, expected: DataFrame) -> DataFrame:
 
 
 def readings_of(split: DataFrame) -> DataFrame:
-    """Reading rows (contract columns plus duration_ms and timed_out for reports)."""
+    """Reading rows (contract columns plus started_at, duration_ms and timed_out for reports)."""
     rows = split.filter(F.col("reason").isNull())
     return rows.select(F.col("read_at").alias("time"), *registry_defaults(), *MEASUREMENTS,
                        "run_id", "poll_id", utc_date(F.col("read_at")).alias("reading_date"),
-                       "duration_ms", "timed_out")
+                       "started_at", "duration_ms", "timed_out")
 
 
 def readings_columns(readings: DataFrame) -> DataFrame:

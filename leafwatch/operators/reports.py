@@ -29,11 +29,14 @@ def _sum_all(parts: list[DataFrame], keys: list[str], names: list[str]) -> DataF
 
 def run_summary(runs: DataFrame, expected: DataFrame, first: DataFrame, unassigned: DataFrame,
                 facts: DataFrame, readings: DataFrame, evicted: DataFrame) -> DataFrame:
-    """One health line per run; every count is 0 when nothing qualifies."""
-    names = ["expected", "found", "unassigned", "polls", "readings", "strikes", "evictions"]
+    """One health line per run; every count is 0 when nothing qualifies.
+
+    Polls and evictions of runs that are not in ``runs`` give no line.
+    """
+    names = ["known", "expected", "found", "unassigned", "polls", "readings", "strikes", "evictions"]
     one = F.lit(1)
     parts = [
-        _counts(runs, ["run_id"], names),
+        _counts(runs, ["run_id"], names, known=one),
         _counts(expected, ["run_id"], names, expected=one),
         _counts(first, ["run_id"], names, found=one),
         _counts(unassigned, ["run_id"], names, unassigned=one),
@@ -41,7 +44,7 @@ def run_summary(runs: DataFrame, expected: DataFrame, first: DataFrame, unassign
         _counts(readings, ["run_id"], names, readings=one),
         _counts(evicted, ["run_id"], names, evictions=one),
     ]
-    totals = _sum_all(parts, ["run_id"], names)
+    totals = _sum_all(parts, ["run_id"], names).filter("known > 0")
     return totals.select("run_id", "expected", "found",
                          (F.col("expected") - F.col("found")).alias("missing"),
                          "unassigned", "polls", "readings", "strikes", "evictions")

@@ -108,13 +108,11 @@ class FleetLogs:
     # Health.
     @cached_property
     def strikes(self) -> DataFrame:
-        # From the decoded facts, so jobs that also need readings share one
-        # scan and one dedupe shuffle of the polls.
-        return health.running_strikes(self.facts)
+        return health.running_strikes(self.flags)
 
     @cached_property
     def evictions(self) -> DataFrame:
-        return health.evictions(self.strikes)
+        return health.evictions_of(payloads.strike_polls(self.raw_polls))
 
     @cached_property
     def intervals(self) -> DataFrame:

@@ -12,6 +12,7 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leafwatch.operators import discovery, readings, registry, reports
 from leafwatch.plans.fleet import FleetLogs
@@ -42,8 +43,15 @@ def ingest_readings_job(spark: SparkSession, data_dir: str, readings_path: str,
 
 def backfill_readings_job(spark: SparkSession, data_dir: str, readings_path: str,
                           from_date: dt.date, to_date: dt.date) -> DataFrame:
-    """Recompute readings for a date range and replace just those partitions."""
+    """Recompute readings for a date range and replace just those partitions.
+
+    A reading's date is that of read_at, so a plain range on it reaches the scan of the polls.
+    """
     fleet = FleetLogs(spark, data_dir)
+    start, end = (dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+                  for day in (from_date, to_date + dt.timedelta(days=1)))
+    fleet.raw_polls = fleet.raw_polls.filter((F.col("read_at") >= F.lit(start))
+                                             & (F.col("read_at") < F.lit(end)))
     computed = readings.readings_columns(fleet.readings)
     return sinks.backfill_readings(spark, computed, readings_path, from_date, to_date)
 

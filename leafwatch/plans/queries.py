@@ -358,6 +358,11 @@ def attempt_missing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.attempt_missing_log(fleet.runs, fleet.expected, fleet.intervals, fleet.rounds)
 
 
+def poll_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error line of every failed poll, with the step that failed."""
+    return payloads.poll_errors(FleetLogs(spark, data_dir).raw_polls)
+
+
 def collector_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line the fleet's collectors log, with time, level and kind."""
     fleet = FleetLogs(spark, data_dir)
@@ -365,5 +370,6 @@ def collector_log(spark: SparkSession, data_dir: str) -> DataFrame:
         fleet.runs, registry.device_counts(fleet.runs, fleet.expected), fleet.unassigned,
         fleet.intervals, fleet.rounds,
         discovery.attempt_missing_log(fleet.runs, fleet.expected, fleet.intervals, fleet.rounds),
-        fleet.facts, fleet.expected, health.timeout_alerts(fleet.strikes, fleet.expected),
+        payloads.poll_errors(fleet.raw_polls), fleet.expected,
+        health.timeout_alerts(fleet.strikes, fleet.expected),
         fleet.readings)

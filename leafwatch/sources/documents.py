@@ -14,6 +14,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from leafwatch import schemas
 
+# Damaged documents fail the job.
+STRICT = {"mode": "FAILFAST"}
 _REGISTRY_DOCUMENT = StructType([f for f in schemas.DEVICES.fields if f.name != "registry_pos"])
 
 
@@ -27,7 +29,7 @@ def scan_registry_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     files = (spark.read.text(path, wholetext=True)
              .select(F.input_file_name().alias("file"),
-                     F.from_json("value", ArrayType(_REGISTRY_DOCUMENT)).alias("docs")))
+                     F.from_json("value", ArrayType(_REGISTRY_DOCUMENT), STRICT).alias("docs")))
     rows = files.select("file", F.posexplode("docs").alias("pos", "doc"))
     sizes = files.select("file", F.size("docs").alias("n"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
@@ -40,14 +42,14 @@ def scan_registry_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_schedule_documents(spark: SparkSession, path: str) -> DataFrame:
     """Watering schedules from JSON array files, with the time-of-day check."""
-    rows = spark.read.schema(schemas.SCHEDULES).option("multiLine", True).json(path).distinct()
+    rows = spark.read.schema(schemas.SCHEDULES).options(multiLine=True, **STRICT).json(path).distinct()
     valid = F.coalesce(F.col("hour").between(0, 23) & F.col("minute").between(0, 59), F.lit(False))
     return rows.withColumn("valid", valid)
 
 
 def read_sightings_json(spark: SparkSession, path: str) -> DataFrame:
     """Sightings from JSON lines with the declared schema (copies kept)."""
-    return spark.read.schema(schemas.SIGHTINGS).json(path)
+    return spark.read.schema(schemas.SIGHTINGS).options(**STRICT).json(path)
 
 
 _HEX_CHARACTERISTIC = StructType([StructField("uuid", StringType()),
@@ -59,7 +61,7 @@ _POLL_LINES = StructType([StructField(f.name, f.dataType if f.name != "character
 
 def read_polls_json(spark: SparkSession, path: str) -> DataFrame:
     """Polls from JSON lines, characteristic values as hex text turned into bytes."""
-    raw = spark.read.schema(_POLL_LINES).json(path)
+    raw = spark.read.schema(_POLL_LINES).options(**STRICT).json(path)
     chars = F.transform("characteristics", lambda c: F.struct(
         c["uuid"].alias("uuid"), F.unhex(c["value"]).alias("value")))
     return raw.withColumn("characteristics", chars).select(*schemas.POLLS.fieldNames())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafwatch import schemas
+from leafwatch.session import snapshot_table
 
 
 # Tables this process has already made sure exist.
@@ -69,15 +70,20 @@ def backfill_readings(spark: SparkSession, readings: DataFrame, path: str,
     """Replace the readings of ``from_date``..``to_date`` (inclusive) with ``readings``.
 
     Only the partitions of those dates are rewritten, however often it runs;
-    the rows are filtered on the partition column, so the computation reads
-    only what the range needs.  Dates in the range with no readings keep
-    their old partition: there is nothing to replace it with.
+    a stored date of the range for which there are no readings any more is
+    overwritten with an empty partition.
     """
-    in_range = readings.filter(F.col("reading_date").between(F.lit(from_date), F.lit(to_date)))
-    replace_partitions(in_range.select(*schemas.READING_COLUMNS), path, "reading_date",
-                       "readings_backfilled")
-    return (read_output(spark, path, schemas.READINGS)
-            .filter(F.col("reading_date").between(F.lit(from_date), F.lit(to_date))))
+    in_range = F.col("reading_date").between(F.lit(from_date), F.lit(to_date))
+    fresh = snapshot_table(spark, readings.filter(in_range).select(*schemas.READING_COLUMNS),
+                           "backfill")
+    stored = read_output(spark, path, schemas.READINGS).filter(in_range)
+    gone = (stored.select("reading_date").distinct()
+            .join(fresh.select("reading_date"), "reading_date", "left_anti").collect())
+    replace_partitions(fresh, path, "reading_date", "readings_backfilled")
+    empty = spark.createDataFrame([], schemas.READINGS).drop("reading_date")
+    for row in gone:
+        empty.write.mode("overwrite").parquet(f"{path}/reading_date={row.reading_date}")
+    return read_output(spark, path, schemas.READINGS).filter(in_range)
 
 
 def write_quarantine(df: DataFrame, path: str, partition_by: str | None = None) -> int:

@@ -52,8 +52,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType,
 
 
 def scan_devices(spark: SparkSession, path: str) -> DataFrame:
-    """The sensor registry, every row as stored; registry_pos orders it."""
-    return read_table(spark, path, schemas.DEVICES)
+    """The sensor registry, every row as stored; registry_pos orders it.
+
+    The registry has few files, so each one is checked against the schema.
+    """
+    registry = read_table(spark, path, schemas.DEVICES)
+    for file in registry.inputFiles():
+        check_schema(spark, file, schemas.DEVICES)
+    return registry
 
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:

@@ -38,6 +38,7 @@ from leafwatch.streaming.io import (
     replace_touched,
     stream_polls,
     stream_sightings,
+    stream_table,
 )
 
 
@@ -348,6 +349,5 @@ def land_stream(spark: SparkSession, source_path: str, schema: StructType, key:
         finally:
             rows.unpersist()
 
-    stream = (spark.readStream.schema(schema).format("parquet")
-              .option("maxFilesPerTrigger", max_files_per_trigger or 1000).load(source_path))
+    stream = stream_table(spark, source_path, schema, max_files_per_trigger)
     return _start(stream, process, checkpoint, available_now, f"land_{key}")

@@ -234,3 +234,25 @@ def test_run_without_sightings_misses_everything(spark, scratch):
     assert rows(q.missing_devices(spark, folder), "device") == srt([(A,), (B,)])
     outcome = rows(q.discovery_outcomes(spark, folder), "expected", "found", "missing", "complete")
     assert outcome == [(2, 0, 2, False)]
+
+
+def test_polls_of_unknown_runs_give_no_summary(spark, scratch):
+    folder = write_logs(spark, scratch, devices=[device(A)], runs=[run(1)],
+                        polls=[poll(1, 1, A, 0), poll(2, 77, A, 0)])
+    assert rows(q.run_summary(spark, folder), "run_id", "polls", "readings") == [(1, 1, 1)]
+
+
+def test_poll_errors_name_the_failed_step(spark, scratch):
+    polls = [poll(1, 1, A, 0), poll(2, 1, A, 0, duration_ms=None),
+             poll(3, 1, A, 0, error_stage="connect"), poll(4, 1, A, 0, mode=bytes.fromhex("c01f")),
+             poll(5, 1, None, 0, error_stage="disconnect")]
+    folder = write_logs(spark, scratch, devices=[device(A)], runs=[run(1)], polls=polls)
+    got = q.poll_error_log(spark, folder)
+    assert rows(got, "poll_id", "step") == [(3, "connect"), (4, "mode"), (5, "disconnect")]
+    assert got.filter("message IS NULL OR logged_at IS NULL").count() == 0
+
+
+def test_runs_without_devices_log_no_sightings(spark, scratch):
+    folder = write_logs(spark, scratch, devices=[device(A)], runs=[run(2, "99")],
+                        sightings=[sighting(1, 2, 10, A)])
+    assert rows(q.collector_log(spark, folder), "event") == [("no_devices",)]

@@ -73,3 +73,23 @@ def test_schema_mismatch_fails(spark, scratch):
         .write.parquet(f"{scratch}/devices.parquet")
     with pytest.raises(tables.SchemaMismatch):
         tables.scan_devices(spark, f"{scratch}/devices.parquet")
+
+
+def test_backfill_empties_dates_without_readings(spark, data_root, scratch):
+    data, path = f"{data_root}/sf0.001", f"{scratch}/readings"
+    day = dt.date(2026, 5, 3)
+    stale = queries.ingest_readings(spark, data).limit(1)
+    for stored in (day, dt.date(2020, 1, 1), dt.date(2020, 1, 2)):
+        sinks.append_readings(stale.withColumn("reading_date", F.lit(stored)), path)
+    left = jobs.backfill_readings_job(spark, data, path, dt.date(2020, 1, 1), dt.date(2020, 1, 1))
+    assert left.count() == 0
+    kept = sinks.read_output(spark, path, schemas.READINGS).select("reading_date").collect()
+    assert sorted(r.reading_date for r in kept) == [dt.date(2020, 1, 2), day]
+
+
+def test_every_registry_file_is_checked(spark, scratch):
+    rows = spark.createDataFrame([], schemas.DEVICES)
+    rows.write.parquet(f"{scratch}/devices")
+    rows.drop("zone").coalesce(1).write.mode("append").parquet(f"{scratch}/devices")
+    with pytest.raises(tables.SchemaMismatch):
+        tables.scan_devices(spark, f"{scratch}/devices")
