@@ -142,7 +142,7 @@ def quality(docs: DataFrame, labels: DataFrame, per_label: int = 10_000) -> Data
     stats = stored(rule_statistics(docs), "rule-statistics")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     known = labels.select(F.col("doc_id").cast("long").alias("id"), F.col("quality").cast("int"))
-    sample = even_sample(known, "quality", per_label, "id")
+    sample = stored(even_sample(known, "quality", per_label, "id"), "label-sample")
     rows = np.array(stats.where(~failed).join(sample, F.col("doc_id") == F.col("id"))
                     .select("quality", *COUNTS).orderBy("doc_id").toPandas(), np.int64)
     good = rows[:, 0] == 1

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 
 from leafwatch.session import snapshot_table
@@ -12,12 +10,6 @@ from leafwatch.session import snapshot_table
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
-    The folder is ``spark.checkpoint.dir``; only a local session without one gets a temporary
-    folder.  Later steps neither repeat the work behind ``df`` nor depend on any executor.
+    Later steps neither repeat the work behind ``df`` nor depend on any executor.
     """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    if not (spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()) \
-            and context.master.split("[")[0] == "local":
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-    return snapshot_table(spark, df, name)
+    return snapshot_table(df.sparkSession, df, name)

@@ -86,7 +86,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], per_lab
 
     known = labels.select(F.col("doc_id").cast("long").alias("id"),
                           *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
-    sample = even_sample(known, categories[-1], per_label, "id")
+    sample = stored(even_sample(known, categories[-1], per_label, "id"), "label-sample")
     names = ", ".join(f"{c} int" for c in categories)
     rows = stored(docs.join(sample, docs["doc_id"] == sample["id"])
                   .select(docs["text"].cast("string").alias("text"), "id", *categories)
