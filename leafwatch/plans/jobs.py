@@ -14,8 +14,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafwatch.operators import discovery, readings, registry, reports
+from leafwatch import schemas
+from leafwatch.operators import discovery, health, readings, registry, reports
 from leafwatch.plans.fleet import FleetLogs
+from leafwatch.session import new_job_dir, snapshot_table
 from leafwatch.sources import sinks, tables
 
 log = logging.getLogger(__name__)
@@ -96,3 +98,42 @@ def audit_job(stored: DataFrame, computed: DataFrame) -> tuple[DataFrame, dict[s
     totals = reports.audit_totals(audit).first().asDict()
     log.info("saved once %(saved)d, doubled %(doubled)d, lost %(lost)d", totals)
     return audit, totals
+
+
+# The jobs as queries: each writes its tables to a fresh folder below the shared one and returns
+# its main result.
+def ingested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings table after one ingest; rejected polls go to a quarantine table beside it."""
+    folder = new_job_dir(spark, "ingest")
+    ingest_readings_job(spark, data_dir, f"{folder}/readings", f"{folder}/rejected_polls")
+    return sinks.read_output(spark, f"{folder}/readings", schemas.READINGS)
+
+
+def reported_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes per run, with the unassigned log, missing report and round results written."""
+    return discovery_job(spark, data_dir, new_job_dir(spark, "discovery"))
+
+
+def reported_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices per run, with the error line of every run that selects none written."""
+    fleet = FleetLogs(spark, data_dir)
+    counts = snapshot_table(spark, registry.device_counts(fleet.runs, fleet.expected), "device-counts")
+    registry.no_device_messages(counts, fleet.runs).write.parquet(new_job_dir(spark, "no-device-runs"))
+    return counts
+
+
+def checked_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schedules, with impossible ones also written to a quarantine table."""
+    return schedules_job(spark, data_dir, new_job_dir(spark, "rejected-schedules"))
+
+
+def checked_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry rows that can't match a sighting, also written to a quarantine table."""
+    return registry_check_job(spark, data_dir, new_job_dir(spark, "rejected-devices"))
+
+
+def stored_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log of all devices, written as a table and read back."""
+    fleet = FleetLogs(spark, data_dir)
+    return snapshot_table(spark, health.device_state_changes(fleet.intervals, fleet.strikes, fleet.evictions),
+                          "device-state-changes")
