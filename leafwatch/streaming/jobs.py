@@ -33,12 +33,16 @@ from leafwatch.session import snapshot_table
 from leafwatch.sources.sinks import ensure_table
 from leafwatch.streaming.io import (
     append_new,
+    append_version,
+    current_copy,
     in_partitions,
+    newest_rows,
     partition_values,
-    replace_touched,
+    replace_copy,
     stream_polls,
     stream_sightings,
     stream_table,
+    versioned,
 )
 
 
@@ -93,11 +97,7 @@ LATEST_READINGS = _schema(("device", StringType()), ("poll_id", LongType()),
                           ("run_id", LongType()), ("time", TimestampType()),
                           ("battery", IntegerType()), ("temperature", DoubleType()),
                           ("lux", LongType()), ("moisture", IntegerType()),
-                          ("fertility", IntegerType()), ("bucket", IntegerType()))
-
-# Buckets of the current-state table; a micro-batch rewrites the buckets of
-# the devices it read.
-LATEST_BUCKETS = 16
+                          ("fertility", IntegerType()))
 
 
 @dataclass
@@ -169,20 +169,14 @@ def ingest_readings_stream(spark: SparkSession, polls_path: str, reg: Registry,
 
 
 def upsert_latest(spark: SparkSession, latest: DataFrame, path: str) -> None:
-    """Merge per-device latest readings into the stored current-state table."""
-    ensure_table(spark, path, LATEST_READINGS, "bucket")
-    incoming = latest.withColumn(
-        "bucket", F.pmod(F.xxhash64("device"), F.lit(LATEST_BUCKETS)).cast("int"))
-    touched = partition_values(incoming, "bucket")
-    if not touched:
-        return
-    stored = spark.read.schema(LATEST_READINGS).parquet(path).filter(in_partitions("bucket", touched))
-    merged = (readings.latest_readings(incoming.unionByName(stored).drop("bucket"))
-              .withColumn("bucket",
-                          F.pmod(F.xxhash64("device"), F.lit(LATEST_BUCKETS)).cast("int")))
-    # Cut the lineage to the stored files before overwriting them.
-    replace_touched(spark, snapshot_table(spark, merged, "latest-merge"), path, LATEST_READINGS,
-                    "bucket")
+    """Merge per-device latest readings into the current-state table (read it by ``latest_state``)."""
+    replace_copy(spark, lambda stored: readings.latest_readings(latest.unionByName(stored)), path,
+                 LATEST_READINGS)
+
+
+def latest_state(spark: SparkSession, path: str) -> DataFrame:
+    """The latest reading of every device, as the last finished micro-batch left it."""
+    return current_copy(spark, path, LATEST_READINGS)
 
 
 # Sightings.
@@ -219,12 +213,19 @@ def sightings_stream(spark: SparkSession, sightings_path: str, reg: Registry, ou
     return _start(stream, process, checkpoint, available_now, "sightings")
 
 
-# Fleet state: logs per run date, derived tables recomputed per touched date.
-FLEET_OUTPUTS = ("distinct_sightings", "poll_cycles", "discovery_rounds", "device_state_changes")
+# Fleet state: logs per run date, derived tables recomputed per touched run.
+FLEET_OUTPUTS = {"distinct_sightings": DISTINCT_SIGHTINGS, "poll_cycles": POLL_CYCLES,
+                 "discovery_rounds": DISCOVERY_ROUNDS, "device_state_changes": STATE_CHANGES}
+
+
+def fleet_state(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
+    """One output of the fleet-state stream: the newest finished rows of every run."""
+    return newest_rows(spark, f"{out_dir}/{output}", FLEET_OUTPUTS[output])
 
 
 def fleet_state_stream(spark: SparkSession, sightings_path: str, polls_path: str, reg: Registry,
-                       out_dir: str, checkpoint: str, outputs: tuple[str, ...] = FLEET_OUTPUTS,
+                       out_dir: str, checkpoint: str,
+                       outputs: tuple[str, ...] = tuple(FLEET_OUTPUTS),
                        available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Per-run state from both logs: scan attempts, round results, device states, cycles.
@@ -232,13 +233,16 @@ def fleet_state_stream(spark: SparkSession, sightings_path: str, polls_path: str
     The state of a run (its accepted sightings and classified polls) is kept
     in two append-only logs partitioned by the run's start date.  After a
     micro-batch is logged, the requested outputs of the runs it touched are
-    recomputed from the logs with the batch operators and merged into their
-    run-date partitions, so events are applied in event-time order per run
-    and device however late they arrive, and nothing is ever dropped.
+    recomputed from the logs with the batch operators and appended as a new
+    version of those runs, so events are applied in event-time order per run
+    and device however late they arrive, and nothing is ever dropped or
+    overwritten.  Read an output with ``fleet_state``.
     """
     accepted_path = f"{out_dir}/_log/accepted_sightings"
     polls_log_path = f"{out_dir}/_log/polls"
     run_dates = reg.run_dates()
+    for name in outputs:
+        ensure_table(spark, f"{out_dir}/{name}", versioned(FLEET_OUTPUTS[name]), "run_date")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -256,11 +260,13 @@ def fleet_state_stream(spark: SparkSession, sightings_path: str, polls_path: str
             touched = sorted(set(partition_values(accepted, "run_date"))
                              | set(partition_values(flags, "run_date")), key=str)
             if touched:
-                touched_runs = snapshot_table(
-                    spark, accepted.select("run_id").unionByName(flags.select("run_id")).distinct(),
-                    "touched-runs")
-                _recompute(spark, touched, touched_runs, reg, accepted_path, polls_log_path,
-                           out_dir, outputs)
+                touched_runs = (accepted.select("run_id").unionByName(flags.select("run_id"))
+                                .distinct().persist(StorageLevel.MEMORY_AND_DISK))
+                try:
+                    _recompute(spark, touched, touched_runs, reg, accepted_path, polls_log_path,
+                               out_dir, outputs)
+                finally:
+                    touched_runs.unpersist()
         finally:
             batch.unpersist()
 
@@ -281,20 +287,22 @@ def _recompute(spark: SparkSession, touched: list, touched_runs: DataFrame, reg:
                outputs: tuple[str, ...]) -> None:
     """Recompute the requested outputs of the runs a micro-batch touched.
 
-    Every derived row depends on its own run only, so the runs of a touched
-    partition that received no event keep their stored rows, and only the
-    touched runs go through the operators again.
+    Every derived row depends on its own run only, so runs that received no
+    event keep their stored rows, and only the touched runs go through the
+    operators again.
     """
     # The id range of the touched runs (two numbers): a filter the semi-join
     # implies, pushed to Parquet so row groups of other runs are skipped
     # (the logs are sorted by run_id within each file).
     low, high = touched_runs.agg(F.min("run_id"), F.max("run_id")).first()
+    wanted = touched_runs.withColumnRenamed("run_id", "_run")
+    is_wanted = F.col("run_id").eqNullSafe(F.col("_run"))
 
     def events(path: str, schema: StructType) -> DataFrame:
         stored = spark.read.schema(schema).parquet(path).filter(in_partitions("run_date", touched))
         if low is not None:
-            stored = stored.filter(F.col("run_id").between(low, high))
-        return stored.join(touched_runs, "run_id", "left_semi")
+            stored = stored.filter(F.col("run_id").between(low, high) | F.col("run_id").isNull())
+        return stored.join(wanted, is_wanted, "left_semi")
 
     accepted = events(accepted_path, ACCEPTED_LOG)
     flags = events(polls_log_path, POLL_LOG)
@@ -302,31 +310,23 @@ def _recompute(spark: SparkSession, touched: list, touched_runs: DataFrame, reg:
             .join(touched_runs, "run_id", "left_semi").select("run_id", "run_started_at"))
     run_date = reg.run_dates().select("run_id", "run_date")
 
-    def replace(fresh: DataFrame, name: str, schema: StructType) -> None:
-        path = f"{out_dir}/{name}"
-        ensure_table(spark, path, schema, "run_date")
-        kept = (spark.read.schema(schema).parquet(path).filter(in_partitions("run_date", touched))
-                .join(touched_runs, "run_id", "left_anti"))
-        merged = kept.unionByName(fresh.join(run_date, "run_id", "left").select(*schema.fieldNames()))
-        # Cut the lineage to the stored files before replacing them.
-        replace_touched(spark, snapshot_table(spark, merged, f"{name}-merge"), path, schema,
-                        "run_date")
+    def put(fresh: DataFrame, name: str) -> None:
+        append_version(spark, fresh.join(run_date, "run_id", "left"), f"{out_dir}/{name}",
+                       FLEET_OUTPUTS[name], "run_date")
 
     if "distinct_sightings" in outputs:
-        replace(discovery.distinct_sightings(accepted), "distinct_sightings", DISTINCT_SIGHTINGS)
+        put(discovery.distinct_sightings(accepted), "distinct_sightings")
     if "poll_cycles" in outputs:
-        replace(health.poll_cycles(flags, runs), "poll_cycles", POLL_CYCLES)
+        put(health.poll_cycles(flags, runs), "poll_cycles")
     if "discovery_rounds" in outputs or "device_state_changes" in outputs:
         matched = discovery.match_sightings(accepted.drop("run_date"), reg.expected)
         strikes = health.running_strikes(flags)
         evicted = health.evictions(strikes)
         intervals = health.binding_intervals(matched, evicted)
         if "discovery_rounds" in outputs:
-            replace(health.discovery_rounds(runs, reg.expected, intervals), "discovery_rounds",
-                    DISCOVERY_ROUNDS)
+            put(health.discovery_rounds(runs, reg.expected, intervals), "discovery_rounds")
         if "device_state_changes" in outputs:
-            replace(health.device_state_changes(intervals, strikes, evicted),
-                    "device_state_changes", STATE_CHANGES)
+            put(health.device_state_changes(intervals, strikes, evicted), "device_state_changes")
 
 
 # Landing of the raw logs.

@@ -1,6 +1,7 @@
 """Streams equal the batch answer after out-of-order delivery and a restart."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from leafwatch import schemas
 from leafwatch.plans import queries
 from leafwatch.plans.fleet import FleetLogs
 from leafwatch.sources.sinks import read_output
-from leafwatch.streaming import jobs
+from leafwatch.streaming import io, jobs
 from tests.compare import diff, spark_rows
 
 CHUNKS = 4
@@ -42,27 +43,64 @@ def test_ingest_stream_equals_batch(spark, data_root, scratch):
                                 max_files_per_trigger=1).awaitTermination()
     again = read_output(spark, f"{out}/readings", schemas.READINGS)
     assert diff(spark_rows(again), spark_rows(queries.ingest_readings(spark, data))) == ""
-    latest = read_output(spark, f"{out}/latest_readings", jobs.LATEST_READINGS).drop("bucket")
+    latest = jobs.latest_state(spark, f"{out}/latest_readings")
     assert diff(spark_rows(latest), spark_rows(queries.latest_readings(spark, data))) == ""
 
 
-def test_fleet_state_stream_equals_batch(spark, data_root, scratch):
-    data = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fleet_state_survives_a_broken_write(spark, data_root, scratch, monkeypatch, folder):
+    """A micro-batch dies after writing some of its results; the restart repeats it."""
+    data = f"{data_root}/{folder}"
     fleet = FleetLogs(spark, data)
     reg = jobs.Registry.snapshot(fleet.runs, fleet.devices)
     out = f"{scratch}/out"
-    _deliver_in_halves(spark, data, ["sightings", "polls"], scratch,
-                       lambda src, cp: jobs.fleet_state_stream(
-                           spark, src["sightings"], src["polls"], reg, out, cp,
-                           max_files_per_trigger=1))
-    pairs = {"device_state_changes": jobs.STATE_CHANGES, "discovery_rounds": jobs.DISCOVERY_ROUNDS,
-             "poll_cycles": jobs.POLL_CYCLES, "distinct_sightings": jobs.DISTINCT_SIGHTINGS}
-    for name, schema in pairs.items():
-        got = read_output(spark, f"{out}/{name}", schema).drop("run_date")
+    finish, calls = io.finish, []
+
+    def breaking(*args):
+        calls.append(args)
+        if len(calls) == 6:
+            raise OSError("made up for the test: the job dies before its version is finished")
+        finish(*args)
+
+    monkeypatch.setattr(io, "finish", breaking)
+
+    def start(src, cp):
+        def query():
+            return jobs.fleet_state_stream(spark, src["sightings"], src["polls"], reg, out, cp,
+                                           max_files_per_trigger=1)
+        broken = query()
+        try:
+            broken.awaitTermination()
+        except StreamingQueryException:
+            broken = query()
+        return broken
+
+    _deliver_in_halves(spark, data, ["sightings", "polls"], scratch, start)
+    assert len(calls) > 6
+    for name in jobs.FLEET_OUTPUTS:
+        got = jobs.fleet_state(spark, out, name)
         want = getattr(queries, name)(spark, data)
         assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) == "", name
 
 
+def test_current_state_survives_a_broken_write(spark, scratch, monkeypatch):
+    path, schema = f"{scratch}/state", "device string, n int"
+    schema = spark.createDataFrame([], schema).schema
+
+    def add(*rows):
+        io.replace_copy(spark, lambda old: old.unionByName(spark.createDataFrame(rows, schema)), path, schema)
+
+    add(("a", 1))
+    add(("b", 2))
+    with monkeypatch.context() as patch:
+        patch.setattr(io, "finish", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            add(("c", 3))
+    assert sorted(io.current_copy(spark, path, schema).collect()) == [("a", 1), ("b", 2)]
+    add(("c", 3))
+    assert sorted(io.current_copy(spark, path, schema).collect()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_landing_streams_equal_batch_scans(spark, data_root, scratch, folder):
     data = f"{data_root}/{folder}"
