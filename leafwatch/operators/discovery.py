@@ -128,6 +128,18 @@ def first_sightings(matched: DataFrame) -> DataFrame:
                     F.col("f.run_started_at").alias("run_started_at")))
 
 
+def heard_addresses(accepted: DataFrame, expected: DataFrame) -> DataFrame:
+    """Each address that a run heard: how often, and whether the run expects it.
+
+    Sightings are counted before the join, so a much-heard address is one row.
+    """
+    known = expected.filter(F.col("device").isNotNull()).select(
+        "run_id", F.col("device").alias("peripheral_id"), F.lit(True).alias("known"))
+    return (accepted.groupBy("run_id", "peripheral_id").agg(F.count(F.lit(1)).alias("sightings"))
+            .join(known, ["run_id", "peripheral_id"], "left")
+            .withColumn("known", F.col("known").isNotNull()))
+
+
 def missing_devices(expected: DataFrame, first: DataFrame) -> DataFrame:
     """Expected devices never bound in any scan; a null address is always missing."""
     bound = first.select("run_id", "device")
@@ -172,32 +184,23 @@ def unassigned_reasons(unassigned: DataFrame, devices: DataFrame,
     elsewhere; 'address_format': a row matches once both sides are trimmed,
     lower-cased and '-' is read as ':'; else 'unregistered'.
 
-    The reason depends only on (run_id, address), so it is worked out once
-    per distinct pair and joined back; a much-heard address counts once per
-    run instead of once per sighting.
+    One pass over the sightings: the registry has one row per address with
+    its zones, and the runs one row each with theirs.
     """
-    pairs = unassigned.select("run_id", "peripheral_id").distinct() \
-        .filter(F.col("peripheral_id").isNotNull())
     registry = devices.filter(F.col("device").isNotNull())
-    exact = (pairs.join(registry.select(F.col("device").alias("peripheral_id"), "zone"),
-                        "peripheral_id")
-             .join(zone_rows.withColumn("in_run_zone", F.lit(True)), ["run_id", "zone"], "left")
-             .groupBy("run_id", "peripheral_id")
-             .agg(F.max(F.coalesce("in_run_zone", F.lit(False))).alias("in_run_zone")))
+    exact = (registry.groupBy(F.col("device").alias("peripheral_id"))
+             .agg(F.collect_set("zone").alias("zones")))
     normalized = (registry.select(normalized_address(F.col("device")).alias("norm"))
                   .distinct().withColumn("norm_match", F.lit(True)))
-    by_pair = (pairs.join(exact, ["run_id", "peripheral_id"], "left")
-               .withColumn("norm", normalized_address(F.col("peripheral_id")))
-               .join(normalized, "norm", "left"))
-    reason = (F.when(F.col("in_run_zone"), "inactive")
-              .when(F.col("in_run_zone").isNotNull(), "other_zone")
+    selected = zone_rows.groupBy("run_id").agg(F.collect_set("zone").alias("run_zones"))
+    reason = (F.when(F.arrays_overlap("zones", "run_zones"), "inactive")
+              .when(F.col("zones").isNotNull(), "other_zone")
               .when(F.col("norm_match"), "address_format")
               .otherwise("unregistered"))
-    reasons = by_pair.select("run_id", "peripheral_id", reason.alias("reason"))
-    return (unassigned.join(reasons, ["run_id", "peripheral_id"], "left")
-            .select("sighting_id", "run_id", "peripheral_id",
-                    F.coalesce(F.col("reason"), F.lit("unregistered")).alias("reason"),
-                    "seen_at"))
+    return (unassigned.withColumn("norm", normalized_address(F.col("peripheral_id")))
+            .join(exact, "peripheral_id", "left").join(normalized, "norm", "left")
+            .join(selected, "run_id", "left")
+            .select("sighting_id", "run_id", "peripheral_id", reason.alias("reason"), "seen_at"))
 
 
 def unregistered_sensors(reasons: DataFrame) -> DataFrame:

@@ -134,7 +134,8 @@ def timeout_columns(deadline_ms: int = DEADLINE_MS) -> dict[str, Column]:
     }
 
 
-def poll_facts(polls: DataFrame, decode: bool = True, deadline_ms: int = DEADLINE_MS) -> DataFrame:
+def poll_facts(polls: DataFrame, decode: bool = True, deadline_ms: int = DEADLINE_MS,
+               signed_temperature: bool = False) -> DataFrame:
     """Everything the jobs need from a poll, one row per poll_id.
 
     Payload extraction, classification, deadline flags and (optionally)
@@ -147,7 +148,7 @@ def poll_facts(polls: DataFrame, decode: bool = True, deadline_ms: int = DEADLIN
                *[c.alias(n) for n, c in timeout_columns(deadline_ms).items()]]
     if decode:
         columns += [battery(F.col("firmware")).alias("battery"),
-                    *[c.alias(n) for n, c in measurements(F.col("data")).items()]]
+                    *[c.alias(n) for n, c in measurements(F.col("data"), signed_temperature).items()]]
     return staged.select(*columns).distinct()
 
 

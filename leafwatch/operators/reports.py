@@ -27,8 +27,8 @@ def _sum_all(parts: list[DataFrame], keys: list[str], names: list[str]) -> DataF
     return union.groupBy(*keys).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
 
 
-def run_summary(runs: DataFrame, expected: DataFrame, first: DataFrame, unassigned: DataFrame,
-                facts: DataFrame, readings: DataFrame, evicted: DataFrame) -> DataFrame:
+def run_summary(runs: DataFrame, expected: DataFrame, heard: DataFrame, facts: DataFrame,
+                readings: DataFrame, evicted: DataFrame) -> DataFrame:
     """One health line per run; every count is 0 when nothing qualifies.
 
     Polls and evictions of runs that are not in ``runs`` give no line.
@@ -38,8 +38,8 @@ def run_summary(runs: DataFrame, expected: DataFrame, first: DataFrame, unassign
     parts = [
         _counts(runs, ["run_id"], names, known=one),
         _counts(expected, ["run_id"], names, expected=one),
-        _counts(first, ["run_id"], names, found=one),
-        _counts(unassigned, ["run_id"], names, unassigned=one),
+        _counts(heard, ["run_id"], names, found=F.col("known").cast("int"),
+                unassigned=F.when(F.col("known"), 0).otherwise(F.col("sightings"))),
         _counts(facts, ["run_id"], names, polls=one, strikes=F.col("strike").cast("int")),
         _counts(readings, ["run_id"], names, readings=one),
         _counts(evicted, ["run_id"], names, evictions=one),
@@ -136,16 +136,16 @@ def poll_duration_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFra
                     F.col("q")[2].cast("double").alias("p99")))
 
 
-def discovery_outcomes(runs: DataFrame, expected: DataFrame, first: DataFrame,
-                       unassigned: DataFrame, rounds: DataFrame, report: DataFrame) -> DataFrame:
+def discovery_outcomes(runs: DataFrame, expected: DataFrame, heard: DataFrame,
+                       rounds: DataFrame, report: DataFrame) -> DataFrame:
     """Per run: expected, found, missing, unassigned, round results and the missing line."""
     names = ["expected", "found", "unassigned"]
     one = F.lit(1)
     totals = _sum_all([
         _counts(runs, ["run_id"], names),
         _counts(expected, ["run_id"], names, expected=one),
-        _counts(first, ["run_id"], names, found=one),
-        _counts(unassigned, ["run_id"], names, unassigned=one),
+        _counts(heard, ["run_id"], names, found=F.col("known").cast("int"),
+                unassigned=F.when(F.col("known"), 0).otherwise(F.col("sightings"))),
     ], ["run_id"], names)
     statuses = (rounds.groupBy("run_id")
                 .agg(F.max(F.when(F.col("round") == 1, F.col("status"))).alias("round1_status"),

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafwatch.operators import discovery, health, payloads, readings, registry
+from leafwatch.operators import discovery, health, payloads, readings, registry, sweeps
 from leafwatch.session import snapshot_table
 from leafwatch.sources import tables
 
@@ -75,6 +75,10 @@ class FleetLogs:
     def unassigned(self) -> DataFrame:
         return discovery.unassigned_sightings(self.accepted, self.expected)
 
+    @cached_property
+    def heard(self) -> DataFrame:
+        return discovery.heard_addresses(self.accepted, self.expected)
+
     @cached_property
     def first(self) -> DataFrame:
         return discovery.first_sightings(self.matched)
@@ -121,3 +125,16 @@ class FleetLogs:
     @cached_property
     def rounds(self) -> DataFrame:
         return health.discovery_rounds(self.runs, self.expected, self.intervals)
+
+    # Sweeps.
+    @cached_property
+    def timed_sweeps(self) -> DataFrame:
+        return health.sweep_rosters(self.runs, self.raw_polls, self.intervals)
+
+    @cached_property
+    def round_sweeps(self) -> DataFrame:
+        return sweeps.round_sweep_rosters(self.rounds, self.raw_polls, self.intervals)
+
+    @cached_property
+    def all_sweeps(self) -> DataFrame:
+        return sweeps.all_rosters(self.timed_sweeps, self.round_sweeps)

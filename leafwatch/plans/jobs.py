@@ -88,8 +88,8 @@ def discovery_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     report = discovery.missing_report(fleet.missing)
     report.write.mode("append").parquet(f"{out_dir}/missing_report")
     fleet.rounds.write.mode("append").parquet(f"{out_dir}/discovery_rounds")
-    return reports.discovery_outcomes(fleet.runs, fleet.expected, fleet.first, fleet.unassigned,
-                                      fleet.rounds, report)
+    return reports.discovery_outcomes(fleet.runs, fleet.expected, fleet.heard, fleet.rounds,
+                                      report)
 
 
 def audit_job(stored: DataFrame, computed: DataFrame) -> tuple[DataFrame, dict[str, int]]:

@@ -11,8 +11,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from leafwatch.operators import discovery, health, logs, payloads, readings, registry, reports
+from leafwatch.operators import (conditions, discovery, health, logs, payloads,
+                                 readings, registry, reports, sweeps)
 from leafwatch.plans.fleet import FleetLogs
 from leafwatch.sources import tables
 
@@ -159,8 +159,8 @@ def discovery_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def discovery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: expected, found, missing, unassigned, round results, missing line."""
     fleet = FleetLogs(spark, data_dir)
-    return reports.discovery_outcomes(fleet.runs, fleet.expected, fleet.first, fleet.unassigned,
-                                      fleet.rounds, discovery.missing_report(fleet.missing))
+    return reports.discovery_outcomes(fleet.runs, fleet.expected, fleet.heard, fleet.rounds,
+                                      discovery.missing_report(fleet.missing))
 
 
 # Polls.
@@ -320,12 +320,52 @@ def unpolled_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.unpolled_devices(rosters, fleet.raw_polls, fleet.runs)
 
 
+def round_sweep_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices due in the sweep that follows each discovery round."""
+    return FleetLogs(spark, data_dir).round_sweeps
+
+
+def sweep_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long every sweep took, whom it missed and whether it ran into the next."""
+    fleet = FleetLogs(spark, data_dir)
+    polls = fleet.raw_polls.select("poll_id", "run_id", "device", "started_at", "duration_ms").distinct()
+    return sweeps.sweep_durations(fleet.all_sweeps, sweeps.sweep_polls(fleet.all_sweeps, polls, fleet.runs))
+
+
+def poll_gaps_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether polls past their deadline kept a sweep from a device that was due."""
+    fleet = FleetLogs(spark, data_dir)
+    unpolled = health.unpolled_devices(fleet.timed_sweeps, fleet.raw_polls, fleet.runs)
+    polls = sweeps.sweep_polls(fleet.all_sweeps, fleet.flags, fleet.runs)
+    return sweeps.poll_gaps_by_cause(unpolled, polls, fleet.expected)
+
+
+# Growing conditions and reception.
+def daily_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range and mean of temperature, light, moisture and fertility per sensor and day."""
+    fleet = FleetLogs(spark, data_dir)
+    fleet.facts = payloads.poll_facts(fleet.raw_polls, signed_temperature=True)
+    return conditions.daily_conditions(readings.readings_columns(fleet.readings))
+
+
+def threshold_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor's plant lacked water or fertiliser."""
+    return conditions.threshold_spells(readings.readings_columns(FleetLogs(spark, data_dir).readings))
+
+
+def signal_by_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each collector host hears each registered sensor."""
+    fleet = FleetLogs(spark, data_dir)
+    return conditions.signal_by_collector(discovery.sensor_sightings(fleet.raw_sightings), fleet.runs,
+                                          fleet.devices)
+
+
 # Reports.
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One health line per collector run."""
     fleet = FleetLogs(spark, data_dir)
-    return reports.run_summary(fleet.runs, fleet.expected, fleet.first, fleet.unassigned,
-                               fleet.facts, fleet.readings, fleet.evictions)
+    return reports.run_summary(fleet.runs, fleet.expected, fleet.heard, fleet.facts,
+                               fleet.readings, fleet.evictions)
 
 
 def device_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,8 +390,6 @@ def distinct_peripherals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_peripherals_daily(narrow)
 
 
-
-
 def attempt_missing_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 'Not able to find' line at the end of every scan attempt that ran to its end."""
     fleet = FleetLogs(spark, data_dir)

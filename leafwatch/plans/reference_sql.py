@@ -425,6 +425,109 @@ UNPOLLED_DEVICES = SWEEP_ROSTERS.replace(
                       AND p.started_at < q.sweep_at + INTERVAL 20 MINUTE)
 """
 
+# Sweeps of both kinds, what comes next in the run, and the polls of each.
+_SWEEPS = DISCOVERY_ROUNDS.replace(
+    "\nSELECT k.run_id, k.round,", ",\nresults AS (SELECT k.run_id, k.round,") + """),
+round_rosters AS (
+  SELECT r.run_id, r.round, r.ended_at AS sweep_at, i.device
+  FROM results r JOIN intervals i ON i.run_id = r.run_id AND i.bound_at <= r.ended_at
+       AND (i.unbound_at IS NULL OR r.ended_at < i.unbound_at)
+  WHERE r.ended_at <= (SELECT max(started_at) FROM polls p WHERE p.run_id = r.run_id)),
+""" + SWEEP_ROSTERS.removeprefix(_BASE + _INTERVALS + ",\n").replace(
+    "\nSELECT s.run_id", ",\ntimer_rosters AS (SELECT s.run_id") + """),
+rosters AS (SELECT run_id, sweep_at, device, 'timer' AS kind FROM timer_rosters
+            UNION ALL SELECT run_id, sweep_at, device, 'round' FROM round_rosters),
+timeline AS (
+  SELECT *, lead(sweep_at) OVER (PARTITION BY run_id ORDER BY sweep_at) AS next_at
+  FROM (SELECT run_id, sweep_at, kind, count(*) AS due FROM rosters GROUP BY ALL)),
+swept AS (
+  SELECT t.run_id, t.sweep_at, p.poll_id, p.device, p.started_at, p.duration_ms
+  FROM timeline t JOIN polls_d p ON p.run_id = t.run_id AND p.started_at >= t.sweep_at
+   AND p.started_at < t.sweep_at + INTERVAL 20 MINUTE
+   AND (t.next_at IS NULL OR p.started_at < t.next_at))
+"""
+
+ROUND_SWEEP_ROSTERS = _SWEEPS + "SELECT * FROM round_rosters"
+
+SWEEP_DURATIONS = _SWEEPS + """,
+missed AS (
+  SELECT run_id, sweep_at, count(*) AS unpolled FROM rosters r
+  WHERE NOT EXISTS (SELECT 1 FROM swept s WHERE s.run_id = r.run_id AND s.sweep_at = r.sweep_at
+                    AND s.device = r.device) GROUP BY ALL),
+work AS (
+  SELECT run_id, sweep_at, count(*) AS polls,
+         max(epoch_us(started_at) + 1000 * least(coalesce(duration_ms, 60000), 60000)) AS done
+  FROM swept GROUP BY ALL)
+SELECT t.run_id, t.sweep_at, t.kind, t.due, coalesce(w.polls, 0) AS polls,
+  coalesce(m.unpolled, 0) AS unpolled,
+  t.sweep_at + to_microseconds(w.done - epoch_us(t.sweep_at)) AS finished_at,
+  (w.done - epoch_us(t.sweep_at)) // 1000 AS took_ms,
+  coalesce(w.done > epoch_us(t.next_at), false) AS overran
+FROM timeline t LEFT JOIN work w ON w.run_id = t.run_id AND w.sweep_at = t.sweep_at
+LEFT JOIN missed m ON m.run_id = t.run_id AND m.sweep_at = t.sweep_at
+"""
+
+POLL_GAPS_BY_CAUSE = _SWEEPS + """,
+gaps AS (
+  SELECT q.*, e.registry_pos FROM timer_rosters q
+  JOIN expected e ON e.run_id = q.run_id AND e.device = q.device
+  WHERE NOT EXISTS (SELECT 1 FROM polls p WHERE p.run_id = q.run_id AND p.device = q.device
+                    AND p.started_at >= q.sweep_at
+                    AND p.started_at < q.sweep_at + INTERVAL 20 MINUTE)),
+places AS (
+  SELECT s.run_id, s.sweep_at, e.registry_pos, f.timed_out
+  FROM swept s JOIN flags f ON f.poll_id = s.poll_id
+  JOIN expected e ON e.run_id = s.run_id AND e.device = s.device)
+SELECT g.run_id, g.sweep_at, g.device,
+  CASE WHEN count(*) FILTER (WHERE k.registry_pos > g.registry_pos) > 0 THEN 'passed_over'
+       WHEN count(*) FILTER (WHERE k.registry_pos < g.registry_pos AND k.timed_out) > 0
+       THEN 'overrun' ELSE 'not_reached' END AS cause,
+  count(*) FILTER (WHERE k.registry_pos < g.registry_pos AND k.timed_out) AS overruns
+FROM gaps g LEFT JOIN places k ON k.run_id = g.run_id AND k.sweep_at = g.sweep_at
+GROUP BY g.run_id, g.sweep_at, g.device
+"""
+
+SIGNAL_BY_COLLECTOR = """
+SELECT device, server_name, runs, sightings, mean_rssi, best_rssi,
+  rank() OVER (PARTITION BY device ORDER BY mean_rssi DESC) AS place
+FROM (SELECT s.peripheral_id AS device, r.server_name, count(DISTINCT s.run_id) AS runs,
+             count(*) AS sightings, sum(s.rssi) / count(*) AS mean_rssi, max(s.rssi) AS best_rssi
+      FROM (SELECT DISTINCT * FROM sightings WHERE list_contains(service_uuids, 'fe95')) s
+      JOIN (SELECT DISTINCT run_id, server_name FROM runs) r ON r.run_id = s.run_id
+      WHERE s.rssi IS NOT NULL AND r.server_name IS NOT NULL
+        AND s.peripheral_id IN (SELECT device FROM devices)
+      GROUP BY s.peripheral_id, r.server_name)
+"""
+
+THRESHOLD_SPELLS = _BASE + """,
+needs AS (
+  SELECT device, 'water' AS need, time, poll_id, moisture AS value, location, plant,
+         coalesce(moisture < thresholdMoisture, false) AS low FROM readings
+  UNION ALL
+  SELECT device, 'fertilizer', time, poll_id, fertility, location, plant,
+         coalesce(fertility < thresholdFertilizer, false) FROM readings),
+placed AS (
+  SELECT *, row_number() OVER w - row_number() OVER (
+           PARTITION BY device, need, low ORDER BY time, poll_id) AS spell,
+         lead(time) OVER w AS next_time
+  FROM needs WINDOW w AS (PARTITION BY device, need ORDER BY time, poll_id))
+SELECT device, need, first(poll_id ORDER BY time, poll_id) AS first_poll_id,
+  min(time) AS started_at, last(next_time ORDER BY time, poll_id) AS ended_at,
+  count(*) AS readings, min(value) AS lowest, last(location ORDER BY time, poll_id) AS location,
+  last(plant ORDER BY time, poll_id) AS plant
+FROM placed WHERE low GROUP BY device, need, spell
+"""
+
+DAILY_CONDITIONS = _BASE + """
+SELECT reading_date, device, count(*) AS readings, min(t) AS temperature_min,
+  avg(t) AS temperature_mean, max(t) AS temperature_max, avg(lux) AS lux_mean, max(lux) AS lux_max,
+  min(moisture) AS moisture_min, avg(moisture) AS moisture_mean, max(moisture) AS moisture_max,
+  min(fertility) AS fertility_min, avg(fertility) AS fertility_mean, max(fertility) AS fertility_max
+FROM (SELECT *, CASE WHEN temperature > 3276.75 THEN (round(temperature * 10) - 65536) / 10
+                ELSE temperature END AS t FROM readings)
+GROUP BY reading_date, device
+"""
+
 POLL_INTERVALS = _BASE + """
 SELECT poll_id, run_id, device, started_at,
   (epoch_us(started_at) - epoch_us(lag(started_at) OVER (
@@ -597,6 +700,12 @@ EXACT = {
     "timeout_alerts": TIMEOUT_ALERTS,
     "sweep_rosters": SWEEP_ROSTERS,
     "unpolled_devices": UNPOLLED_DEVICES,
+    "round_sweep_rosters": ROUND_SWEEP_ROSTERS,
+    "sweep_durations": SWEEP_DURATIONS,
+    "poll_gaps_by_cause": POLL_GAPS_BY_CAUSE,
+    "signal_by_collector": SIGNAL_BY_COLLECTOR,
+    "threshold_spells": THRESHOLD_SPELLS,
+    "daily_conditions": DAILY_CONDITIONS,
     "poll_intervals": POLL_INTERVALS,
     "poll_cycles": POLL_CYCLES,
     "poll_outcome_counts": POLL_OUTCOME_COUNTS,
