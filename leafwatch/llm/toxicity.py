@@ -2,13 +2,14 @@
 
 Categories are predicted one after another.  The probability of each earlier category is an input
 of the later models.  They are fitted on out-of-fold predictions, so that they see the earlier
-models' real errors.  What the models look at is whether words, or the beginnings of words, stand
-anywhere in the text; those that tell most about a category are taken from labelled texts.
+models' real errors.  What the models look at is how often certain words, or beginnings of words,
+stand in the whole text; those that tell most about a category are taken from labelled texts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from leafwatch.llm.text import segments, slices
 TERM = re.compile(r"[^\W\d_]+|[^\w\s]{2,}")
 #: Lengths of word beginnings that are terms of their own, besides the whole word.
 BEGINNINGS = (4, 5, 6)
+#: The share of a text's words from which on more of a term counts for nothing.
+FULL_SHARE = 0.02
 REMEMBERED = 500_000
 FOLDS = 5
 
@@ -33,8 +36,27 @@ def terms(word: str) -> set[str]:
     return {*whole, *(f"{w[:n]}*" for w in whole for n in BEGINNINGS if len(w) >= n)}
 
 
-def text_words(text: str) -> set[str]:
-    return set().union(*(part.split(" ") for part in segments(text)))
+def text_words(text: str) -> Counter[str]:
+    """How often each string between two spaces stands in ``text``."""
+    words: Counter[str] = Counter()
+    for part in segments(text):
+        words.update(part.split(" "))
+    return words
+
+
+def text_terms(text: str) -> list[tuple[str, float]]:
+    """Each term of ``text`` with its share of the words."""
+    words, found = text_words(text), Counter()
+    for word, count in words.items():
+        for term in terms(word):
+            found[term] += count
+    total = words.total()
+    return [(term, found[term] / total) for term in sorted(found)]
+
+
+def strength(share: np.ndarray) -> np.ndarray:
+    """What the models see of a term's share: from 0 to 1, with rare terms weighing more."""
+    return np.sqrt(np.minimum(share / FULL_SHARE, 1))
 
 
 class Chain:
@@ -62,7 +84,7 @@ def telling_terms(rows: DataFrame, categories: list[str], count: int) -> list[st
     """Up to ``count`` terms for each category that its texts hold far more often than others."""
     sums = [F.sum(c).alias(c) for c in categories]
     sizes = rows.agg(F.count("*").alias("all"), *sums).first()
-    found = rows.select(*categories, F.explode("terms").alias("term")).groupBy("term").agg(
+    found = rows.select(*categories, F.explode(F.map_keys("terms")).alias("term")).groupBy("term").agg(
         F.count("*").alias("all"), *sums)
     chosen: set[str] = set()
     for c in categories:
@@ -80,9 +102,10 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], per_lab
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(set().union(*map(terms, text_words(t.as_py() or "")))) for t in batch["text"]]
+            found = [text_terms(t.as_py() or "") for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(found, pa.list_(pa.string()))], [*batch.schema.names[1:], "terms"])
+                [*batch.columns[1:], pa.array(found, pa.map_(pa.string(), pa.float64()))],
+                [*batch.schema.names[1:], "terms"])
 
     known = labels.select(F.col("doc_id").cast("long").alias("id"),
                           *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
@@ -90,17 +113,17 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], per_lab
     names = ", ".join(f"{c} int" for c in categories)
     rows = stored(docs.join(sample, docs["doc_id"] == sample["id"])
                   .select(docs["text"].cast("string").alias("text"), "id", *categories)
-                  .mapInArrow(find, f"id long, {names}, terms array<string>"), "labelled-terms")
+                  .mapInArrow(find, f"id long, {names}, terms map<string,double>"), "labelled-terms")
     chosen = telling_terms(rows, categories, count)
     place = {term: k for k, term in enumerate(chosen)}
-    held = F.array_intersect("terms", F.lit(chosen) if chosen else F.expr("cast(array() as array<string>)"))
-    table = rows.select("id", *categories, held.alias("held")).orderBy("id", F.hash("held")).collect()
+    held = F.map_filter("terms", lambda term, _: term.isin(chosen)).alias("held")
+    table = rows.select("id", *categories, held).orderBy("id", F.hash(F.map_entries("held"))).collect()
     if not place or not table:
         return chosen, None
     x = np.zeros((len(table), len(place)))
     for row, r in zip(x, table):
-        row[[place[term] for term in r.held]] = 1
-    return chosen, Chain(x, np.array([[r[c] for c in categories] for r in table], float))
+        row[[place[term] for term in r.held]] = list(r.held.values())
+    return chosen, Chain(strength(x), np.array([[r[c] for c in categories] for r in table], float))
 
 
 def with_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, categories: list[str],
@@ -123,10 +146,13 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, categ
                     words = text_words(text or "")
                     if len(known) > REMEMBERED:
                         known.clear()
-                    for word in words.difference(known):
+                    for word in words.keys() - known.keys():
                         known[word] = tuple(place[t] for t in terms(word) if t in place)
-                    row[list(set().union(*map(known.__getitem__, words)))] = 1
-                found = chain.predict(x) if chain else np.zeros((len(x), len(categories)))
+                    for word, count in words.items():
+                        if known[word]:
+                            row[list(known[word])] += count
+                    row /= words.total()
+                found = chain.predict(strength(x)) if chain else np.zeros((len(x), len(categories)))
                 found[~x.any(axis=1)] = 0
                 yield pa.RecordBatch.from_arrays(
                     [part["row"], pa.array(list(found), pa.list_(pa.float64()))], ["row", "probabilities"])
