@@ -116,13 +116,14 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], per_lab
                   .mapInArrow(find, f"id long, {names}, terms map<string,double>"), "labelled-terms")
     chosen = telling_terms(rows, categories, count)
     place = {term: k for k, term in enumerate(chosen)}
-    held = F.map_filter("terms", lambda term, _: term.isin(chosen)).alias("held")
-    table = rows.select("id", *categories, held).orderBy("id", F.hash(F.map_entries("held"))).collect()
+    held = F.array_intersect(F.map_keys("terms"), F.lit(chosen) if chosen else F.expr("cast(array() as array<string>)"))
+    shares = F.transform("held", lambda term: F.col("terms")[term]).alias("shares")
+    table = sorted(rows.withColumn("held", held).select("id", *categories, "held", shares).collect())
     if not place or not table:
         return chosen, None
     x = np.zeros((len(table), len(place)))
     for row, r in zip(x, table):
-        row[[place[term] for term in r.held]] = list(r.held.values())
+        row[[place[term] for term in r.held]] = r.shares
     return chosen, Chain(strength(x), np.array([[r[c] for c in categories] for r in table], float))
 
 
@@ -146,7 +147,7 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, categ
                     words = text_words(text or "")
                     if len(known) > REMEMBERED:
                         known.clear()
-                    for word in words.keys() - known.keys():
+                    for word in set(words).difference(known):
                         known[word] = tuple(place[t] for t in terms(word) if t in place)
                     for word, count in words.items():
                         if known[word]:
