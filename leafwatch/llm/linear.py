@@ -43,6 +43,10 @@ def fit_probability(x: np.ndarray, positive: np.ndarray, ridge: float, steps: in
     return w
 
 
+#: The range of the hashes that rows are sampled by: so large that no label's share of it rounds to 0.
+HASHES = 1 << 62
+
+
 def even_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc_id") -> DataFrame:
     """About ``per_label`` rows of each non-null label, the same ones on every run.
 
@@ -51,6 +55,6 @@ def even_sample(rows: DataFrame, label: str, per_label: int, key: str = "doc_id"
     counts = {r[0]: r[1] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     share = F.lit(0)
     for value, count in counts.items():
-        share = F.when(F.col(label) == value, int((1 << 20) * min(1.0, per_label / count))).otherwise(share)
+        share = F.when(F.col(label) == value, int(HASHES * min(1.0, per_label / count))).otherwise(share)
     return rows.where(F.col(label).isNotNull()
-                      & (F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 20)) < share))
+                      & (F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(HASHES)) < share))
