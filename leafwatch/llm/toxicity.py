@@ -3,7 +3,8 @@
 Categories are predicted one after another.  The probability of each earlier category is an input
 of the later models.  They are fitted on out-of-fold predictions, so that they see the earlier
 models' real errors.  What the models look at is how often certain words, or beginnings of words,
-stand in the whole text; those that tell most about a category are taken from labelled texts.
+stand in a text; those that tell most about a category are taken from labelled texts.  Long texts
+are also judged passage by passage, so that clean text around a toxic passage doesn't hide it.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,10 @@ TERM = re.compile(r"[^\W\d_]+|[^\w\s]{2,}")
 BEGINNINGS = (4, 5, 6)
 #: The share of a text's words from which on more of a term counts for nothing.
 FULL_SHARE = 0.02
+#: Words from the start of one passage to the next; passages are twice as long and overlap by half.
+STEP = 125
+#: Passages and texts judged at once.
+TOGETHER = 1000
 REMEMBERED = 500_000
 FOLDS = 5
 
@@ -54,6 +60,19 @@ def text_terms(text: str) -> list[tuple[str, float]]:
     return [(term, found[term] / total) for term in sorted(found)]
 
 
+def steps(text: str) -> Iterator[list[str]]:
+    """The strings between spaces, ``STEP`` at a time; the last list holds the rest, under two steps."""
+    words: list[str] = []
+    for part in segments(text):
+        words += part.split(" ")
+        start = 0
+        while len(words) - start >= 2 * STEP:
+            yield words[start:start + STEP]
+            start += STEP
+        words = words[start:]
+    yield words
+
+
 def strength(share: np.ndarray) -> np.ndarray:
     """What the models see of a term's share: from 0 to 1, with rare terms weighing more."""
     return np.sqrt(np.minimum(share / FULL_SHARE, 1))
@@ -131,6 +150,7 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, categ
                   per_label: int = 2000, count: int = 300) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``probabilities``, one for each category, in order.
 
+    Each is the highest of those of the whole text and of its passages.
     ``labelled`` holds the texts (doc_id, text) of ``labels`` (doc_id and 0/1 categories).  A null
     or empty text has no terms, as have all if there is nothing to learn from; probabilities are
     then 0.
@@ -140,21 +160,36 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, categ
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[int, ...]] = {}
+
+        def counted(words: list[str]) -> np.ndarray:
+            row, counts = np.zeros(len(place)), Counter(words)
+            if len(known) > REMEMBERED:
+                known.clear()
+            for word in set(counts).difference(known):
+                known[word] = tuple(place[t] for t in terms(word) if t in place)
+            for word, count in counts.items():
+                if known[word]:
+                    row[list(known[word])] += count
+            return row
+
+        def shares(text: str) -> Iterator[np.ndarray]:
+            """Each term's share of the words of every passage, if there are several, and of the text."""
+            whole, total, before, size = np.zeros(len(place)), 0, None, 0
+            for words in steps(text):
+                row = counted(words)
+                if before is not None:
+                    yield (before + row) / (size + len(words))
+                whole, total, before, size = whole + row, total + len(words), row, len(words)
+            yield whole / total
+
         for batch in batches:
             for part in slices(batch):
-                x = np.zeros((part.num_rows, len(place)))
-                for row, text in zip(x, part["text"].to_pylist()):
-                    words = text_words(text or "")
-                    if len(known) > REMEMBERED:
-                        known.clear()
-                    for word in set(words).difference(known):
-                        known[word] = tuple(place[t] for t in terms(word) if t in place)
-                    for word, count in words.items():
-                        if known[word]:
-                            row[list(known[word])] += count
-                    row /= words.total()
-                found = chain.predict(strength(x)) if chain else np.zeros((len(x), len(categories)))
-                found[~x.any(axis=1)] = 0
+                found = np.zeros((part.num_rows, len(categories)))
+                every = ((k, row) for k, text in enumerate(part["text"].to_pylist())
+                         for row in shares(text or "") if row.any())
+                while chain and (some := list(islice(every, TOGETHER))):
+                    at, x = zip(*some)
+                    np.maximum.at(found, list(at), chain.predict(strength(np.array(x))))
                 yield pa.RecordBatch.from_arrays(
                     [part["row"], pa.array(list(found), pa.list_(pa.float64()))], ["row", "probabilities"])
 
