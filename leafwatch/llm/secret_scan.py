@@ -1,10 +1,11 @@
 """Secrets in texts, found with column expressions only.
 
 Three patterns name secrets by their form: values assigned to words such as "password", access
-key ids, and long hexadecimal strings.  Any other long string is put to a battery of randomness
-tests under the alphabet its characters suggest.  Each test asks how unlikely ordinary writing
-would come out so random: are the characters used evenly (chi-squared), do letters and digits
-alternate often (runs), and is a character independent of the one before (serial correlation)?
+key ids, and long hexadecimal strings.  Any long string that none of these covers from end to end
+is put to a battery of randomness tests under the alphabet its characters suggest.  Each test asks
+how unlikely ordinary writing would come out so random: are the characters used evenly
+(chi-squared), do letters and digits alternate often (runs), and is a character independent of the
+one before (serial correlation)?
 How many strings are reported is set by the Benjamini-Hochberg rule among strings of similar
 length, since short ones tell less.
 """
@@ -85,9 +86,9 @@ def length_band(span: Column) -> Column:
 
 
 def candidates(text: Column, base: Column) -> Column:
-    """Other long strings that hold a digit and touch no span of ``base``: span, band, bin."""
-    free = F.filter(matches(text, OTHER, 3), lambda s: s["found"].rlike("[0-9]") & ~F.exists(
-        base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    """Long strings that no span of ``base`` covers from end to end: span, band, bin."""
+    free = F.filter(matches(text, OTHER, 3), lambda s: ~F.exists(
+        base, lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])))
     return F.transform(free, lambda s: F.struct(
         s.alias("span"), length_band(s).alias("band"),
         F.least(F.floor(unlikeness(s["found"]) * FINE), F.lit(TOP)).cast("int").alias("bin")))
