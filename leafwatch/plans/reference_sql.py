@@ -114,7 +114,7 @@ readings AS (
          coalesce(e.thresholdFertilizer, 0) AS thresholdFertilizer,
          p.battery, p.temperature, p.lux, p.moisture, p.fertility, p.run_id, p.poll_id,
          CAST(timezone('UTC', p.read_at) AS DATE) AS reading_date,
-         p.duration_ms, p.timed_out
+         p.started_at, p.duration_ms, p.timed_out
   FROM decoded p JOIN expected e ON p.run_id = e.run_id AND p.device = e.device
   WHERE p.outcome = 'ok' AND p.read_at IS NOT NULL),
 strikes AS (
@@ -792,9 +792,24 @@ _ZONE_OF_TOKEN = r"""CASE WHEN regexp_replace(tok, '^\s+|\s+$', '', 'g') = '' TH
        BETWEEN -2147483648 AND 2147483647
   THEN CAST(TRY_CAST(regexp_replace(tok, '^\s+|\s+$', '', 'g') AS DOUBLE) AS INTEGER) END"""
 
+# The step at which each failed poll gave up, in the order in which the steps are taken.
+_POLL_ERRORS = r"""
+SELECT poll_id, run_id, device, started_at + to_milliseconds(duration_ms) AS logged_at, outcome, step,
+       coalesce(device, '') || CASE WHEN outcome = 'mode_mismatch'
+         THEN ' failed to update to realtime mode' ELSE ' failed at step ' || step END AS message
+FROM (SELECT *, CASE WHEN error_stage = 'connect' THEN 'connect'
+                     WHEN firmware IS NULL OR octet_length(firmware) = 0 THEN 'firmware'
+                     WHEN mode IS NULL OR hex(mode) <> 'A01F' THEN 'mode'
+                     WHEN data IS NULL OR octet_length(data) < 10 THEN 'data'
+                     ELSE 'disconnect' END AS step
+      FROM classified WHERE outcome NOT IN ('ok', 'hung'))
+"""
+EXACT["poll_error_log"] = _BASE + _POLL_ERRORS
+
 # Every log line of every run: the union of the lines each event produces.
 COLLECTOR_LOG = ATTEMPT_MISSING_LOG.split(_ATTEMPT_FINAL)[0] + ",\nattempt_log AS (" \
-    + _ATTEMPT_FINAL + ATTEMPT_MISSING_LOG.split(_ATTEMPT_FINAL)[1] + ")\n" + """
+    + _ATTEMPT_FINAL + ATTEMPT_MISSING_LOG.split(_ATTEMPT_FINAL)[1] + "),\npoll_errors AS (" \
+    + _POLL_ERRORS + ")\n" + """
 SELECT r.run_id, r.run_started_at AS logged_at, 'error' AS level, 'no_devices' AS event,
        CAST(NULL AS BIGINT) AS source_id,
        'No devices assigned to zone ' || array_to_string(list_transform(string_split(r.zones, ','),
@@ -802,7 +817,8 @@ SELECT r.run_id, r.run_started_at AS logged_at, 'error' AS level, 'no_devices' A
          AS message
 FROM runs_d r WHERE NOT EXISTS (SELECT 1 FROM expected e WHERE e.run_id = r.run_id)
 UNION ALL
-SELECT run_id, seen_at, 'info', 'unassigned', sighting_id, message FROM unassigned
+SELECT run_id, seen_at, 'info', 'unassigned', sighting_id, message FROM unassigned u
+WHERE EXISTS (SELECT 1 FROM expected e WHERE e.run_id = u.run_id)
 UNION ALL
 SELECT i.run_id, i.bound_at, 'info', 'found', i.sighting_id,
        'Found peripheral: ' || coalesce(e.location, 'null') || ' - ' || coalesce(e.plant, 'null')
@@ -818,10 +834,7 @@ SELECT run_id, ended_at, 'error', 'retry_limit', NULL,
        'Max discovery retry hit. Processing found peripheral(s)' FROM round_rows
 WHERE status = 'exhausted'
 UNION ALL
-SELECT f.run_id, f.started_at, 'error', 'mode_mismatch', f.poll_id,
-       coalesce(e.device, '') || ' failed to update to realtime mode'
-FROM flags f LEFT JOIN expected e ON f.run_id = e.run_id AND f.device = e.device
-WHERE f.outcome = 'mode_mismatch'
+SELECT run_id, logged_at, 'error', outcome, poll_id, message FROM poll_errors
 UNION ALL
 SELECT s.run_id, s.strike_at, 'error', 'strike', s.poll_id,
   CASE WHEN s.strikes = 2
@@ -832,7 +845,7 @@ SELECT s.run_id, s.strike_at, 'error', 'strike', s.poll_id,
 FROM strikes s LEFT JOIN expected e ON s.run_id = e.run_id AND s.device = e.device
 WHERE s.strike
 UNION ALL
-SELECT run_id, time, 'info', 'saved', poll_id,
+SELECT run_id, started_at + to_milliseconds(duration_ms), 'info', 'saved', poll_id,
        'Saved data: ' || location || ' - ' || plant || ' (' || device || ')' FROM readings
 """
 EXACT["collector_log"] = COLLECTOR_LOG
