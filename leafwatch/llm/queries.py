@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafwatch.llm import (embeddings, language, licenses, mixing, packing, quality, secret_scan,
-                           simhash, token_counts, toxicity)
+from leafwatch.llm import (embeddings, language, licenses, mixing, order_minhash, packing, quality, secret_scan,
+                           simhash, token_counts, toxicity, whitening)
 
 
 def tokenizer(name: str) -> str:
@@ -101,3 +101,17 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     toxic = F.get("probabilities", F.lit(1))
     return found.select("row.doc_id", F.get("probabilities", F.lit(0)).alias("p_junk"), toxic.alias("p_toxic"),
                         (toxic >= 0.5).alias("toxic"))
+
+
+def edited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, compared with that of its edited text and of the next document."""
+    return order_minhash.edit_likeness(documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector on the eight leading principal components, scaled to unit variance.
+
+    deviation is null where it exceeds a long.
+    """
+    found = whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"), components=8)
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
