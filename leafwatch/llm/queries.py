@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafwatch.llm import (embeddings, language, licenses, mixing, order_minhash, packing, quality, secret_scan,
-                           simhash, token_counts, toxicity, whitening)
+from leafwatch.llm import (embeddings, language, licenses, mixing, order_minhash, packing, prefix_trie, quality,
+                           secret_scan, simhash, token_counts, toxicity, whitening)
 
 
 def tokenizer(name: str) -> str:
@@ -108,6 +108,14 @@ def edited_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_minhash.edit_likeness(documents(spark, data_dir))
 
 
+def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which conversations begin alike, if up to eight turns of each come from another one of five."""
+    turns = prefix_trie.turn_digests(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    conv = F.col("conv_id")
+    length = F.crc32(conv.cast("string").cast("binary")) % 9
+    return prefix_trie.prefix_trie(*prefix_trie.with_openings(turns, conv - conv % 5, length))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector on the eight leading principal components, scaled to unit variance.
 
