@@ -3,6 +3,7 @@
     python -m leafwatch ingest    DATA_DIR OUT_DIR
     python -m leafwatch discovery DATA_DIR OUT_DIR
     python -m leafwatch backfill  DATA_DIR READINGS_DIR FROM_DATE TO_DATE
+    python -m leafwatch compact   READINGS_DIR [--target-mb 128]
     python -m leafwatch query     NAME DATA_DIR OUT_DIR
     python -m leafwatch stream-ingest POLLS_SOURCE DATA_DIR OUT_DIR CHECKPOINT [--continuous]
     python -m leafwatch stream-state  SIGHTINGS_SOURCE POLLS_SOURCE DATA_DIR OUT_DIR CHECKPOINT
@@ -42,6 +43,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("readings_dir")
     p.add_argument("from_date", type=dt.date.fromisoformat)
     p.add_argument("to_date", type=dt.date.fromisoformat)
+    p = sub.add_parser("compact", help="merge the small files of a readings table")
+    p.add_argument("readings_dir")
+    p.add_argument("--target-mb", type=int, default=128)
     p = sub.add_parser("stream-ingest", help="readings, quarantine and latest readings from a "
                        "poll file stream")
     p.add_argument("polls_source")
@@ -90,6 +94,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         jobs.backfill_readings_job(spark, args.data_dir, args.readings_dir, args.from_date,
                                    args.to_date)
+    elif args.command == "compact":
+        jobs.compact_readings_job(spark, args.readings_dir, args.target_mb * 2**20)
     else:
         getattr(queries, args.name)(spark, args.data_dir).write.mode("overwrite").parquet(
             args.out_dir)

@@ -18,7 +18,7 @@ from leafwatch import schemas
 from leafwatch.operators import discovery, health, readings, registry, reports
 from leafwatch.plans.fleet import FleetLogs
 from leafwatch.session import new_job_dir, snapshot_table
-from leafwatch.sources import sinks, tables
+from leafwatch.sources import compaction, sinks, tables
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +58,14 @@ def backfill_readings_job(spark: SparkSession, data_dir: str, readings_path: str
     return sinks.backfill_readings(spark, computed, readings_path, from_date, to_date)
 
 
+def compact_readings_job(spark: SparkSession, readings_path: str,
+                         target_bytes: int = compaction.DEFAULT_TARGET) -> DataFrame:
+    """Merge the small files that appends have left in a readings table; return the table."""
+    replaced = compaction.compact(spark, readings_path, schemas.READINGS, "reading_date", target_bytes)
+    log.info("replaced %d small files in %s", replaced, readings_path)
+    return sinks.read_output(spark, readings_path, schemas.READINGS)
+
+
 def schedules_job(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
     """Load the schedules and quarantine rows with an impossible time of day."""
     loaded = tables.scan_schedules(spark, f"{data_dir.rstrip('/')}/schedules.parquet")

@@ -748,6 +748,7 @@ EXACT.update({
     "backfill_readings": BACKFILL_READINGS,
     "audit_writes": AUDIT_WRITES,
     "append_readings": INGEST_READINGS,
+    "compact_readings": INGEST_READINGS,
     "ingest_readings_stream": INGEST_READINGS,
     "latest_readings_stream": LATEST_READINGS,
     "scan_attempts_stream": SCAN_ATTEMPTS,
