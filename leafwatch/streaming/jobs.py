@@ -30,10 +30,13 @@ from leafwatch import schemas
 from leafwatch.functions.timecols import utc_date
 from leafwatch.operators import discovery, health, payloads, readings, registry
 from leafwatch.session import snapshot_table
+from leafwatch.sources import json_lines
 from leafwatch.sources.sinks import ensure_table
 from leafwatch.streaming.io import (
+    append_batch,
     append_new,
     append_version,
+    batch_rows,
     current_copy,
     in_partitions,
     newest_rows,
@@ -330,6 +333,48 @@ def _recompute(spark: SparkSession, touched: list, touched_runs: DataFrame, reg:
 
 
 # Landing of the raw logs.
+def load_json_stream(spark: SparkSession, source_path: str, schema: StructType, key: str, time_col: str,
+                     required: tuple[str, ...], out_dir: str, checkpoint: str, available_now: bool = True,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Land a log that collectors write as JSON lines; set damaged lines aside.
+
+    Good events go to ``out_dir/events`` by the UTC date of ``time_col`` (``event_date``), each
+    ``key`` once.  Damaged lines go to ``out_dir/damaged`` with the reason; read both by
+    ``loaded_json``.  A restart with the same checkpoint reads only new files.
+    """
+    stored_schema = StructType(list(schema.fields)).add("event_date", DateType(), True)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = snapshot_table(spark, json_lines.parse_lines(batch, schema, required), "parsed-lines")
+        events = parsed.where("reason is null").select(*schema.fieldNames(), utc_date(F.col(time_col)).alias("event_date"))
+        append_new(spark, events.distinct(), f"{out_dir}/events", stored_schema, [key], "event_date")
+        append_batch(spark, parsed.where("reason is not null"), f"{out_dir}/damaged", json_lines.DAMAGED,
+                     checkpoint, batch_id)
+
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _start(reader.text(source_path), process, checkpoint, available_now, f"load_{key}")
+
+
+def load_polls_json(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str, **options) -> StreamingQuery:
+    return load_json_stream(spark, source_path, schemas.POLLS, "poll_id", "started_at",
+                            ("poll_id", "run_id", "started_at"), out_dir, checkpoint, **options)
+
+
+def load_sightings_json(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str, **options) -> StreamingQuery:
+    return load_json_stream(spark, source_path, schemas.SIGHTINGS, "sighting_id", "seen_at",
+                            ("sighting_id",), out_dir, checkpoint, **options)
+
+
+def loaded_json(spark: SparkSession, schema: StructType, out_dir: str) -> DataFrame:
+    """Every event that ``load_json_stream`` stored and every damaged line, with ``line`` and ``reason``."""
+    nothing = [F.lit(None).cast("string").alias(c) for c in json_lines.DAMAGED.fieldNames()]
+    ensure_table(spark, f"{out_dir}/events", StructType(list(schema.fields)).add("event_date", DateType(), True), "event_date")
+    events = spark.read.schema(schema).parquet(f"{out_dir}/events").select(*schema.fieldNames(), *nothing)
+    return events.unionByName(batch_rows(spark, f"{out_dir}/damaged", json_lines.DAMAGED), allowMissingColumns=True)
+
+
 def land_stream(spark: SparkSession, source_path: str, schema: StructType, key: str,
                 time_col: str, out_path: str, checkpoint: str, available_now: bool = True,
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
