@@ -152,14 +152,18 @@ def poll_facts(polls: DataFrame, decode: bool = True, deadline_ms: int = DEADLIN
     return staged.select(*columns).distinct()
 
 
-def strike_polls(polls: DataFrame, deadline_ms: int = DEADLINE_MS) -> DataFrame:
-    """The polls that count as a strike, one row per poll_id, with the columns evictions need."""
+def struck_polls(polls: DataFrame, deadline_ms: int = DEADLINE_MS) -> DataFrame:
+    """The polls that count as a strike, with the columns evictions need (copies kept)."""
     staged = with_payloads(polls).withColumn("outcome", outcome())
     flags = timeout_columns(deadline_ms)
     return (staged.filter(flags["strike"])
             .select("poll_id", "run_id", "device", "started_at",
-                    plus_seconds(F.col("started_at"), deadline_ms / 1000).alias("strike_at"))
-            .distinct())
+                    plus_seconds(F.col("started_at"), deadline_ms / 1000).alias("strike_at")))
+
+
+def strike_polls(polls: DataFrame, deadline_ms: int = DEADLINE_MS) -> DataFrame:
+    """The polls that count as a strike, one row per poll_id."""
+    return struck_polls(polls, deadline_ms).distinct()
 
 
 def poll_errors(polls: DataFrame) -> DataFrame:

@@ -123,9 +123,9 @@ class Registry:
                                 utc_date(F.col("run_started_at")).alias("run_date"))
 
 
-def _start(stream: DataFrame, process, checkpoint: str, available_now: bool,
-           name: str) -> StreamingQuery:
-    writer = (stream.writeStream.queryName(name).foreachBatch(process)
+def start_stream(stream: DataFrame, process, checkpoint: str, available_now: bool,
+                 name: str, output_mode: str = "append") -> StreamingQuery:
+    writer = (stream.writeStream.queryName(name).outputMode(output_mode).foreachBatch(process)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="20 minutes")
@@ -168,7 +168,7 @@ def ingest_readings_stream(spark: SparkSession, polls_path: str, reg: Registry,
             split.unpersist()
 
     stream = stream_polls(spark, polls_path, max_files_per_trigger=max_files_per_trigger)
-    return _start(stream, process, checkpoint, available_now, "ingest_readings")
+    return start_stream(stream, process, checkpoint, available_now, "ingest_readings")
 
 
 def upsert_latest(spark: SparkSession, latest: DataFrame, path: str) -> None:
@@ -213,17 +213,16 @@ def sightings_stream(spark: SparkSession, sightings_path: str, reg: Registry, ou
             narrow.unpersist()
 
     stream = stream_sightings(spark, sightings_path, max_files_per_trigger=max_files_per_trigger)
-    return _start(stream, process, checkpoint, available_now, "sightings")
+    return start_stream(stream, process, checkpoint, available_now, "sightings")
 
 
 # Fleet state: logs per run date, derived tables recomputed per touched run.
-FLEET_OUTPUTS = {"distinct_sightings": DISTINCT_SIGHTINGS, "poll_cycles": POLL_CYCLES,
-                 "discovery_rounds": DISCOVERY_ROUNDS, "device_state_changes": STATE_CHANGES}
+FLEET_OUTPUTS = {"distinct_sightings": DISTINCT_SIGHTINGS, "discovery_rounds": DISCOVERY_ROUNDS}
 
 
 def fleet_state(spark: SparkSession, out_dir: str, output: str) -> DataFrame:
     """One output of the fleet-state stream: the newest finished rows of every run."""
-    return newest_rows(spark, f"{out_dir}/{output}", FLEET_OUTPUTS[output])
+    return newest_rows(spark, f"{out_dir}/{output}", FLEET_OUTPUTS[output], "run_id")
 
 
 def fleet_state_stream(spark: SparkSession, sightings_path: str, polls_path: str, reg: Registry,
@@ -231,7 +230,7 @@ def fleet_state_stream(spark: SparkSession, sightings_path: str, polls_path: str
                        outputs: tuple[str, ...] = tuple(FLEET_OUTPUTS),
                        available_now: bool = True,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-run state from both logs: scan attempts, round results, device states, cycles.
+    """Per-run results from both logs: distinct sightings of scan attempts, and round results.
 
     The state of a run (its accepted sightings and classified polls) is kept
     in two append-only logs partitioned by the run's start date.  After a
@@ -282,7 +281,7 @@ def fleet_state_stream(spark: SparkSession, sightings_path: str, polls_path: str
                                   null_p.alias("p"))
               .unionByName(poll_stream.select(F.lit("p").alias("kind"), null_s.alias("s"),
                                               F.struct(*poll_stream.columns).alias("p"))))
-    return _start(events, process, checkpoint, available_now, "fleet_state")
+    return start_stream(events, process, checkpoint, available_now, "fleet_state")
 
 
 def _recompute(spark: SparkSession, touched: list, touched_runs: DataFrame, reg: Registry,
@@ -319,17 +318,10 @@ def _recompute(spark: SparkSession, touched: list, touched_runs: DataFrame, reg:
 
     if "distinct_sightings" in outputs:
         put(discovery.distinct_sightings(accepted), "distinct_sightings")
-    if "poll_cycles" in outputs:
-        put(health.poll_cycles(flags, runs), "poll_cycles")
-    if "discovery_rounds" in outputs or "device_state_changes" in outputs:
+    if "discovery_rounds" in outputs:
         matched = discovery.match_sightings(accepted.drop("run_date"), reg.expected)
-        strikes = health.running_strikes(flags)
-        evicted = health.evictions(strikes)
-        intervals = health.binding_intervals(matched, evicted)
-        if "discovery_rounds" in outputs:
-            put(health.discovery_rounds(runs, reg.expected, intervals), "discovery_rounds")
-        if "device_state_changes" in outputs:
-            put(health.device_state_changes(intervals, strikes, evicted), "device_state_changes")
+        intervals = health.binding_intervals(matched, health.evictions(health.running_strikes(flags)))
+        put(health.discovery_rounds(runs, reg.expected, intervals), "discovery_rounds")
 
 
 # Landing of the raw logs.
@@ -354,7 +346,7 @@ def load_json_stream(spark: SparkSession, source_path: str, schema: StructType,
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _start(reader.text(source_path), process, checkpoint, available_now, f"load_{key}")
+    return start_stream(reader.text(source_path), process, checkpoint, available_now, f"load_{key}")
 
 
 def load_polls_json(spark: SparkSession, source_path: str, out_dir: str, checkpoint: str, **options) -> StreamingQuery:
@@ -395,4 +387,4 @@ def land_stream(spark: SparkSession, source_path: str, schema: StructType, key:
             rows.unpersist()
 
     stream = stream_table(spark, source_path, schema, max_files_per_trigger)
-    return _start(stream, process, checkpoint, available_now, f"land_{key}")
+    return start_stream(stream, process, checkpoint, available_now, f"land_{key}")

@@ -9,7 +9,7 @@ from leafwatch import schemas
 from leafwatch.plans import queries
 from leafwatch.plans.fleet import FleetLogs
 from leafwatch.sources.sinks import read_output
-from leafwatch.streaming import io, jobs
+from leafwatch.streaming import io, jobs, state
 from tests.compare import diff, spark_rows
 
 CHUNKS = 4
@@ -83,6 +83,49 @@ def test_fleet_state_survives_a_broken_write(spark, data_root, scratch, monkeypa
         assert diff(spark_rows(got.select(*want.columns)), spark_rows(want)) == "", name
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_device_states_and_cycles_equal_batch(spark, data_root, scratch, monkeypatch, folder):
+    """Late and repeated events, a micro-batch that dies while it writes, and a restart."""
+    data = f"{data_root}/{folder}"
+    fleet = FleetLogs(spark, data)
+    reg = jobs.Registry.snapshot(fleet.runs, fleet.devices)
+    out, next_version = f"{scratch}/out", io.next_version
+    for tables, job, read, batch in [
+            (["sightings", "polls"], state.device_state_stream, state.device_states, queries.device_state_changes),
+            (["polls"], state.poll_cycles_stream, state.cycle_counts, queries.poll_cycles)]:
+        base, calls = f"{scratch}/{job.__name__}", []
+
+        def breaking(last):
+            calls.append(last)
+            if len(calls) == 3:
+                raise OSError("made up for the test: the job dies before it writes")
+            return next_version(last)
+
+        def start(src, cp):
+            def query():
+                return job(spark, *[src[t] for t in tables], reg, out, cp, max_files_per_trigger=1)
+            try:
+                query().awaitTermination()
+            except StreamingQueryException:
+                return query()
+            return query()
+
+        monkeypatch.setattr(io, "next_version", breaking)
+        _deliver_in_halves(spark, data, tables, base, start)
+        assert len(calls) > 3
+        want = batch(spark, data)
+        assert diff(spark_rows(read(spark, out).select(*want.columns)), spark_rows(want)) == ""
+
+        # Everything is delivered again: nothing counts twice, and no device's changes are written again.
+        table = f"{out}/device_states" if len(tables) == 2 else f"{out}/poll_cycles"
+        stored = spark.read.parquet(table).count()
+        for t in tables:
+            spark.read.parquet(f"{data}/{t}.parquet").write.parquet(f"{base}/landing/{t}/again")
+        start({t: f"{base}/landing/{t}/*" for t in tables}, f"{base}/checkpoint").awaitTermination()
+        assert spark.read.parquet(table).count() == stored
+        assert diff(spark_rows(read(spark, out).select(*want.columns)), spark_rows(want)) == ""
+
+
 def test_current_state_survives_a_broken_write(spark, scratch, monkeypatch):
     path, schema = f"{scratch}/state", "device string, n int"
     schema = spark.createDataFrame([], schema).schema
