@@ -7,11 +7,11 @@ each pair of them, over how often letters follow each other in the whole text.
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ FAMILIES = {
     "slavic": ("bg", "cs", "pl", "ru", "sr", "uk"),
 }
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Letters a-z are kinds 1 to 26 in either case, bytes of other letters 27 to 31, the rest 0.
 KIND = np.array([b & 31 if chr(b).isalpha() and b < 128 else 27 + b % 5 if b > 127 else 0
                  for b in range(256)], np.uint16)

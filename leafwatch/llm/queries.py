@@ -28,7 +28,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds passwords, keys and other secrets."""
     found = secret_scan.secret_spans(documents(spark, data_dir))
-    number = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    number = [F.size(secret_scan.of_kind(F.col("base"), k)).cast("long").alias(f"n_{name}")
               for k, name in enumerate(secret_scan.KINDS[:3])]
     return found.select(
         "row.doc_id", *number, F.sha2(secret_scan.listed(F.col("base")), 256).alias("base_sha256"),

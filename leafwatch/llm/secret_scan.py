@@ -12,6 +12,8 @@ length, since short ones tell less.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,26 +26,54 @@ OTHER = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 #: Log-probability bins per power of ten, and the highest bin.
 FINE, TOP = 20, 400
+#: Values that are combined one by one, and characters of a text that are cut off together.
+BLOCK, PIECE = 64, 4096
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], levels: int = 2) -> Column:
+    """For each of ``values`` (0 or more) the combination of all before it, 0 for the first.
+
+    Blocks are combined first, so the work for one value doesn't grow with the number before it.
+    """
+    def before(items: Column) -> Column:
+        return F.transform(items, lambda _, k: F.aggregate(F.slice(items, 1, k), F.lit(0), combine))
+
+    if not levels:
+        return let(values, before)
+
+    def joined(blocks: Column) -> Column:
+        starts = running(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), combine)), combine, levels - 1)
+        return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.transform(
+            before(block), lambda value: combine(start, value))))
+
+    return let(values, lambda every: F.when(F.size(every) <= BLOCK, before(every)).otherwise(let(
+        F.transform(F.sequence(F.lit(0), F.ceil((F.size(every) - 1) / BLOCK).cast("int")),
+                    lambda k: F.slice(every, k * BLOCK + 1, F.lit(BLOCK))), joined)))
 
 
 def matches(text: Column, pattern: str, kind: int) -> Column:
     """(start, kind, end, found) of the non-overlapping matches, in code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
     empty = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,found:string>>)")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["found"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span).alias("spans"))
+    def spans(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.length(p["found"]))
+
+        def span(pair: Column, at: Column) -> Column:
+            start = at + F.length(pair["gap"])
+            return F.struct(start.alias("start"), F.lit(kind).alias("kind"),
+                            (start + F.length(pair["found"])).alias("end"), pair["found"].alias("found"))
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.size(found)),
-                       lambda f, gap: F.struct(f.alias("found"), gap.alias("gap")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda done: done["spans"])
-                  ).otherwise(empty)
+        return F.zip_with(pairs, running(lengths, lambda a, b: a + b), span)
+
+    pairs = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.zip_with(
+        found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)),
+        lambda f, gap: F.struct(f.alias("found"), gap.alias("gap"))))
+    return F.when(text.rlike(pattern), let(pairs, spans)).otherwise(empty)
 
 
 def base_spans(text: Column) -> Column:
@@ -85,10 +115,28 @@ def length_band(span: Column) -> Column:
     return F.floor(F.log2((span["end"] - span["start"]).cast("double"))).cast("int")
 
 
+def of_kind(spans: Column, kind: int) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
+def covered(span: Column, others: Column) -> Column:
+    """Whether one of ``others``, which are in order and don't overlap, covers ``span`` from end to end.
+
+    That can only be the last one that doesn't start later; it is found by halving.
+    """
+    def further(place: Column, step: Column) -> Column:
+        there = F.get(others, place + step - 1)["start"]
+        return F.when(F.coalesce(there <= span["start"], F.lit(False)), place + step).otherwise(place)
+
+    last = F.aggregate(F.lit([1 << k for k in reversed(range(28))]), F.lit(0), further)
+    return let(last, lambda k: F.coalesce(F.get(others, k - 1)["end"] >= span["end"], F.lit(False)))
+
+
 def candidates(text: Column, base: Column) -> Column:
     """Long strings that no span of ``base`` covers from end to end: span, band, bin."""
-    free = F.filter(matches(text, OTHER, 3), lambda s: ~F.exists(
-        base, lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"])))
+    kinds = [of_kind(base, k) for k in range(3)]
+    free = let(F.struct(*[k.alias(f"k{n}") for n, k in enumerate(kinds)]), lambda known: F.filter(
+        matches(text, OTHER, 3), lambda s: ~(covered(s, known["k0"]) | covered(s, known["k1"]) | covered(s, known["k2"]))))
     return F.transform(free, lambda s: F.struct(
         s.alias("span"), length_band(s).alias("band"),
         F.least(F.floor(unlikeness(s["found"]) * FINE), F.lit(TOP)).cast("int").alias("bin")))
@@ -115,7 +163,8 @@ def secret_spans(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``base`` and ``spans``, arrays of start, kind, end, found.
 
     base holds the matches of the patterns, spans also the strings found by the tests; kind is a
-    place in ``KINDS`` and ends are exclusive.  Null and empty texts have none.
+    place in ``KINDS`` and ends are exclusive.  Null and empty texts have none.  Long texts are
+    scanned whole; the work grows little faster than their length, however many secrets they hold.
     """
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
@@ -138,16 +187,24 @@ def listed(spans: Column) -> Column:
 def redact(docs: DataFrame, mask: str = "[secret]", false_share: float = 0.01) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; nothing else changes."""
     text = F.col("row.text")
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("kept"))
-
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.when(span["start"] >= done["at"], F.struct(
-            span["end"].alias("at"), F.array_append(done["kept"], before).alias("kept"))
-        ).otherwise(F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["kept"].alias("kept")))
-
-    clean = F.aggregate("spans", start, cut, lambda done: F.array_join(F.array_append(
-        done["kept"], F.substring(text, done["at"] + 1, F.length(text))), mask))
+    end = F.greatest(F.length(text), F.lit(1))
+    last = F.struct(end.alias("start"), end.alias("end"))
+
+    def part(pieces: Column, start: Column, stop: Column) -> Column:
+        """Characters ``start`` to ``stop``, looked up in the pieces that hold them."""
+        first = F.floor(start / PIECE).cast("int")
+        some = F.slice(pieces, first + 1, F.floor(stop / PIECE).cast("int") - first + 1)
+        return F.substring(F.array_join(some, ""), start - first * PIECE + 1, stop - start)
+
+    def kept(pieces: Column, spans: Column) -> Column:
+        """What lies before each span and after the last; nothing where it overlaps one before."""
+        ends = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        return F.array_compact(F.zip_with(spans, ends, lambda s, done: F.when(
+            s["start"] >= done, part(pieces, done, s["start"]))))
+
+    spans = F.array_append(F.transform("spans", lambda s: F.struct(s["start"], s["end"])), last)
+    clean = let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)), lambda pieces: let(
+        spans, lambda every: F.array_join(kept(pieces, every), mask)))
     found = secret_spans(docs, false_share)
     masked = F.when(F.size("spans") > 0, clean).otherwise(text)
     return found.select(*[masked.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from leafwatch.llm.linear import even_sample, fit_probability, sigmoid, with_constant
 from leafwatch.llm.tables import stored
@@ -130,8 +131,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], per_lab
                           *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
     sample = stored(even_sample(known, categories[-1], per_label, "id"), "label-sample")
     names = ", ".join(f"{c} int" for c in categories)
-    rows = stored(docs.join(sample, docs["doc_id"] == sample["id"])
-                  .select(docs["text"].cast("string").alias("text"), "id", *categories)
+    texts = docs.select(F.col("doc_id").alias("text_id"), F.col("text").cast("string").alias("text"))
+    rows = stored(texts.join(sample, F.col("text_id") == F.col("id")).select("text", "id", *categories)
                   .mapInArrow(find, f"id long, {names}, terms map<string,double>"), "labelled-terms")
     chosen = telling_terms(rows, categories, count)
     place = {term: k for k, term in enumerate(chosen)}
@@ -195,8 +196,8 @@ def with_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, categ
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                        F.col("text").cast("string").alias("text"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(judge, f"row {kind}, probabilities array<double>")
+    schema = StructType([rows.schema["row"], StructField("probabilities", ArrayType(DoubleType()))])
+    return rows.mapInArrow(judge, schema)
 
 
 def drop_toxic(docs: DataFrame, labelled: DataFrame, labels: DataFrame, categories: list[str],

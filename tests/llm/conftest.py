@@ -25,9 +25,9 @@ def texts() -> list:
 @pytest.fixture()
 def docs(spark, texts):
     """The texts with extra columns whose names the operators use themselves."""
-    rows = [(i, t, 1, "a", [0], "s" if i else None) for i, t in texts]
+    rows = [(i, t, 1, "a", [0], "s" if i else None, *range(6)) for i, t in texts]
     return spark.createDataFrame(rows, "doc_id long, text string, size int, row string, spans array<int>, "
-                                       "source string")
+                                       "source string, id int, junk int, toxic int, count int, kept int, `my-col` int")
 
 
 @pytest.fixture()
