@@ -101,3 +101,22 @@ def poll_gaps_by_cause(unpolled: DataFrame, in_sweep: DataFrame, expected: DataF
             .withColumn("last", F.max("reached").over(sweep))
             .filter(F.col("device").isNotNull())
             .select(*key, "device", cause.alias("cause"), "overruns"))
+
+
+def sweep_order_check(durations: DataFrame, in_sweep: DataFrame, expected: DataFrame) -> DataFrame:
+    """Whether each sweep polled its devices in registry order.
+
+    A poll is out of order if a device further down the registry was polled before it.
+    ``after_overrun`` marks sweeps that the run's previous sweep ran into.
+    """
+    key = ["run_id", "sweep_at"]
+    earlier = (Window.partitionBy(*key).orderBy(F.unix_micros("started_at"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    counted = (in_sweep.join(expected.select("run_id", "device", "registry_pos"), ["run_id", "device"])
+               .withColumn("furthest", F.max("registry_pos").over(earlier)).groupBy(*key)
+               .agg(F.count("*").alias("polls"), F.count_if(F.col("furthest") > F.col("registry_pos")).alias("out_of_order")))
+    before = F.lag("overran").over(Window.partitionBy("run_id").orderBy("sweep_at"))
+    checked = durations.select(*key, "kind", F.coalesce(before, F.lit(False)).alias("after_overrun")).join(counted, key, "left")
+    wrong = F.coalesce("out_of_order", F.lit(0))
+    return checked.select(*key, "kind", F.coalesce("polls", F.lit(0)).alias("polls"), wrong.alias("out_of_order"),
+                          (wrong == 0).alias("in_order"), "after_overrun")

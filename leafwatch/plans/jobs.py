@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafwatch import schemas
-from leafwatch.operators import discovery, health, readings, registry, reports
+from leafwatch.operators import coverage, discovery, health, readings, registry, reports
+from leafwatch.plans import queries
 from leafwatch.plans.fleet import FleetLogs
 from leafwatch.session import new_job_dir, snapshot_table
 from leafwatch.sources import compaction, sinks, tables
@@ -145,3 +146,10 @@ def stored_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = FleetLogs(spark, data_dir)
     return snapshot_table(spark, health.device_state_changes(fleet.intervals, fleet.strikes, fleet.evictions),
                           "device-state-changes")
+
+
+def planned_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host for each zone, with the zone list that each host should be started with written."""
+    plan = snapshot_table(spark, queries.plan_zones(spark, data_dir), "zone-plan")
+    coverage.zone_lists(plan).write.parquet(new_job_dir(spark, "zone-lists"))
+    return plan

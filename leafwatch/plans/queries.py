@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafwatch.operators import (conditions, discovery, health, logs, payloads,
+from leafwatch.operators import (conditions, coverage, discovery, health, logs, payloads,
                                  readings, registry, reports, sweeps)
 from leafwatch.plans.fleet import FleetLogs
 from leafwatch.sources import tables
@@ -340,6 +340,33 @@ def poll_gaps_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweeps.poll_gaps_by_cause(unpolled, polls, fleet.expected)
 
 
+def sweep_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every sweep polled its devices in registry order."""
+    fleet = FleetLogs(spark, data_dir)
+    polls = fleet.raw_polls.select("poll_id", "run_id", "device", "started_at", "duration_ms").distinct()
+    in_sweep = sweeps.sweep_polls(fleet.all_sweeps, polls, fleet.runs)
+    return sweeps.sweep_order_check(sweeps.sweep_durations(fleet.all_sweeps, in_sweep), in_sweep, fleet.expected)
+
+
+# Coverage.
+def reading_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings due per sensor and day, and at which stage the missing ones were lost."""
+    fleet = FleetLogs(spark, data_dir)
+    return coverage.reading_losses(fleet.runs, fleet.expected, fleet.raw_polls, fleet.readings, fleet.timed_sweeps,
+                                   fleet.intervals)
+
+
+def contested_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When several runs held the same sensor at once."""
+    fleet = FleetLogs(spark, data_dir)
+    return coverage.contested_sensors(fleet.intervals, fleet.raw_polls)
+
+
+def plan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector host that should be given each zone."""
+    return coverage.plan_zones(FleetLogs(spark, data_dir).devices, signal_by_collector(spark, data_dir))
+
+
 # Growing conditions and reception.
 def daily_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range and mean of temperature, light, moisture and fertility per sensor and day."""

@@ -850,3 +850,75 @@ SELECT run_id, started_at + to_milliseconds(duration_ms), 'info', 'saved', poll_
        'Saved data: ' || location || ' - ' || plant || ' (' || device || ')' FROM readings
 """
 EXACT["collector_log"] = COLLECTOR_LOG
+
+# Pairs of polls of a sweep are compared one by one.
+EXACT["sweep_order_check"] = _SWEEPS + """,
+places AS (
+  SELECT s.run_id, s.sweep_at, s.poll_id, s.started_at, e.registry_pos
+  FROM swept s JOIN expected e ON e.run_id = s.run_id AND e.device = s.device),
+checked AS (
+  SELECT run_id, sweep_at, count(*) AS polls, count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM places o WHERE o.run_id = p.run_id AND o.sweep_at = p.sweep_at
+       AND o.started_at < p.started_at AND o.registry_pos > p.registry_pos)) AS out_of_order
+  FROM places p GROUP BY ALL),
+durations AS (""" + SWEEP_DURATIONS.removeprefix(_SWEEPS + ",\n").replace(
+    "missed AS (", "SELECT * FROM (WITH missed AS (", 1) + """))
+SELECT d.run_id, d.sweep_at, d.kind, coalesce(c.polls, 0) AS polls, coalesce(c.out_of_order, 0) AS out_of_order,
+  coalesce(c.out_of_order, 0) = 0 AS in_order,
+  coalesce(lag(d.overran) OVER (PARTITION BY d.run_id ORDER BY d.sweep_at), false) AS after_overrun
+FROM durations d LEFT JOIN checked c ON c.run_id = d.run_id AND c.sweep_at = d.sweep_at
+"""
+
+# What became of the reading that each sweep owes of each expected device, asked in order.
+EXACT["reading_losses"] = SWEEP_ROSTERS.split("\nSELECT s.run_id, s.sweep_at")[0] + """,
+due AS (
+  SELECT s.run_id, s.sweep_at, e.device,
+    CASE WHEN EXISTS (SELECT 1 FROM readings g WHERE g.run_id = s.run_id AND g.device = e.device
+                      AND g.started_at >= s.sweep_at AND g.started_at < s.sweep_at + INTERVAL 20 MINUTE) THEN 'read'
+         WHEN EXISTS (SELECT 1 FROM polls p WHERE p.run_id = s.run_id AND p.device = e.device
+                      AND p.started_at >= s.sweep_at AND p.started_at < s.sweep_at + INTERVAL 20 MINUTE) THEN 'failed'
+         WHEN EXISTS (SELECT 1 FROM intervals i WHERE i.run_id = s.run_id AND i.device = e.device
+                      AND i.bound_at <= s.sweep_at AND (i.unbound_at IS NULL OR s.sweep_at < i.unbound_at)) THEN 'unpolled'
+         WHEN EXISTS (SELECT 1 FROM intervals i WHERE i.run_id = s.run_id AND i.device = e.device
+                      AND i.unbound_at <= s.sweep_at) THEN 'evicted' ELSE 'not_found' END AS fate
+  FROM sweeps s JOIN expected e ON e.run_id = s.run_id WHERE e.device IS NOT NULL)
+SELECT CAST(timezone('UTC', sweep_at) AS DATE) AS sweep_date, device, count(*) AS due,
+  count(*) FILTER (WHERE fate = 'read') AS read, count(*) FILTER (WHERE fate = 'failed') AS failed,
+  count(*) FILTER (WHERE fate = 'unpolled') AS unpolled, count(*) FILTER (WHERE fate = 'evicted') AS evicted,
+  count(*) FILTER (WHERE fate = 'not_found') AS not_found
+FROM due GROUP BY ALL
+"""
+
+# Between two neighbouring instants at which something changes, the holders are the same.
+EXACT["contested_sensors"] = _BASE + _INTERVALS + """,
+held AS (
+  SELECT i.device, i.run_id, i.bound_at AS since, least(i.unbound_at, l.last_poll) AS until
+  FROM intervals i JOIN (SELECT run_id, max(started_at) AS last_poll FROM polls GROUP BY run_id) l
+    ON l.run_id = i.run_id WHERE i.bound_at < least(i.unbound_at, l.last_poll)),
+slots AS (
+  SELECT device, began, lead(began) OVER (PARTITION BY device ORDER BY began) AS next
+  FROM (SELECT device, since AS began FROM held UNION SELECT device, until FROM held)),
+busy AS (
+  SELECT s.device, s.began, s.next, list(h.run_id) AS runs
+  FROM slots s JOIN held h ON h.device = s.device AND h.since <= s.began AND h.until > s.began
+  GROUP BY ALL HAVING count(DISTINCT h.run_id) > 1),
+marked AS (
+  SELECT *, coalesce(lag(next) OVER (PARTITION BY device ORDER BY began) = began, false) AS goes_on FROM busy),
+numbered AS (
+  SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER (PARTITION BY device ORDER BY began) AS n FROM marked)
+SELECT device, min(began) AS started_at, max(next) AS ended_at,
+       list_sort(list_distinct(flatten(list(runs)))) AS run_ids
+FROM numbered GROUP BY device, n
+"""
+
+EXACT["plan_zones"] = "WITH signal AS (" + SIGNAL_BY_COLLECTOR + """),
+sensors AS (SELECT DISTINCT zone, device FROM devices WHERE active AND device IS NOT NULL AND zone IS NOT NULL),
+hosts AS (
+  SELECT zone, server_name, count(*) AS heard, sum(round(mean_rssi * sightings)) / sum(sightings) AS mean_rssi
+  FROM sensors JOIN signal USING (device) GROUP BY ALL),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY zone ORDER BY heard DESC, mean_rssi DESC, server_name) AS place FROM hosts)
+SELECT s.zone, b.server_name, s.sensors, coalesce(b.heard, 0) AS heard, b.mean_rssi
+FROM (SELECT zone, count(*) AS sensors FROM sensors GROUP BY zone) s
+LEFT JOIN best b ON b.zone = s.zone AND b.place = 1
+"""

@@ -12,7 +12,8 @@ BATCH = [n for n in reference_sql.EXACT if hasattr(queries, n)]
 ODD = ["zone_assignments", "expected_devices", "unassigned_reasons", "registry_address_check",
        "classify_polls", "ingest_readings", "rejected_polls", "binding_intervals",
        "discovery_rounds", "run_summary", "scan_schedules", "missing_report", "collector_log",
-       "sweep_durations", "poll_gaps_by_cause", "signal_by_collector", "threshold_spells"]
+       "sweep_durations", "poll_gaps_by_cause", "signal_by_collector", "threshold_spells",
+       "sweep_order_check", "reading_losses", "contested_sensors", "plan_zones"]
 
 
 def _check(spark, data_dir, name):
