@@ -24,6 +24,7 @@ from leafwatch.plans import jobs, queries
 from leafwatch.plans.fleet import FleetLogs
 from leafwatch.session import build_session
 from leafwatch.streaming import jobs as streams
+from leafwatch.streaming import state
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -83,14 +84,17 @@ def main(argv: list[str] | None = None) -> None:
         fleet = FleetLogs(spark, args.data_dir)
         reg = streams.Registry.snapshot(fleet.runs, fleet.devices)
         if args.command == "stream-ingest":
-            query = streams.ingest_readings_stream(spark, args.polls_source, reg, args.out_dir,
-                                                   args.checkpoint, keep_latest=True,
-                                                   available_now=not args.continuous)
+            running = [streams.ingest_readings_stream(spark, args.polls_source, reg, args.out_dir,
+                                                      args.checkpoint, keep_latest=True,
+                                                      available_now=not args.continuous)]
         else:
-            query = streams.fleet_state_stream(spark, args.sightings_source, args.polls_source,
-                                               reg, args.out_dir, args.checkpoint,
-                                               available_now=not args.continuous)
-        query.awaitTermination()
+            both = args.sightings_source, args.polls_source
+            running = [job(spark, *sources, reg, args.out_dir, f"{args.checkpoint}/{job.__name__}",
+                           available_now=not args.continuous)
+                       for job, sources in [(streams.fleet_state_stream, both), (state.device_state_stream, both),
+                                            (state.poll_cycles_stream, both[1:])]]
+        for query in running:
+            query.awaitTermination()
     elif args.command == "backfill":
         jobs.backfill_readings_job(spark, args.data_dir, args.readings_dir, args.from_date,
                                    args.to_date)
