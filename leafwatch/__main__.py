@@ -93,6 +93,8 @@ def main(argv: list[str] | None = None) -> None:
                            available_now=not args.continuous)
                        for job, sources in [(streams.fleet_state_stream, both), (state.device_state_stream, both),
                                             (state.poll_cycles_stream, both[1:])]]
+        if args.continuous:
+            spark.streams.awaitAnyTermination()  # fails as soon as one of them does
         for query in running:
             query.awaitTermination()
     elif args.command == "backfill":

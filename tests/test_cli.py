@@ -3,6 +3,8 @@
 from leafwatch.__main__ import main
 from leafwatch.plans import queries
 from leafwatch.session import cluster_conf
+from leafwatch.streaming import jobs as streams
+from leafwatch.streaming import state
 from tests.compare import diff, spark_rows
 
 
@@ -49,3 +51,13 @@ def test_stream_ingest_command(spark, data_root, scratch):
     readings = spark.read.parquet(f"{scratch}/out/readings").drop("reading_date")
     want = queries.ingest_readings(spark, data).drop("reading_date")
     assert diff(spark_rows(readings.select(*want.columns)), spark_rows(want)) == ""
+
+
+def test_stream_state_command(spark, data_root, scratch):
+    data, out = f"{data_root}/sf0.001", f"{scratch}/out"
+    for table in ("sightings", "polls"):
+        spark.read.parquet(f"{data}/{table}.parquet").write.parquet(f"{scratch}/{table}")
+    main(["stream-state", f"{scratch}/sightings", f"{scratch}/polls", data, out, f"{scratch}/checkpoint"])
+    assert state.cycle_counts(spark, out).count() == queries.poll_cycles(spark, data).count()
+    assert state.device_states(spark, out).count() == queries.device_state_changes(spark, data).count()
+    assert streams.fleet_state(spark, out, "discovery_rounds").count() == queries.discovery_rounds(spark, data).count()
