@@ -1,6 +1,7 @@
 """Command-line runner for the batch jobs and queries.
 
     python -m leafwatch ingest    DATA_DIR OUT_DIR
+    python -m leafwatch ingest-new DATA_DIR OUT_DIR
     python -m leafwatch discovery DATA_DIR OUT_DIR
     python -m leafwatch backfill  DATA_DIR READINGS_DIR FROM_DATE TO_DATE
     python -m leafwatch compact   READINGS_DIR [--target-mb 128]
@@ -36,6 +37,9 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("ingest", help="polls to readings and quarantined rejects")
     p.add_argument("data_dir")
     p.add_argument("out_dir")
+    p = sub.add_parser("ingest-new", help="the same for poll files that came since the last time")
+    p.add_argument("data_dir")
+    p.add_argument("out_dir")
     p = sub.add_parser("discovery", help="per-run discovery outcomes and their logs")
     p.add_argument("data_dir")
     p.add_argument("out_dir")
@@ -77,6 +81,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "ingest":
         print(jobs.ingest_readings_job(spark, args.data_dir, f"{args.out_dir}/readings",
                                        f"{args.out_dir}/rejected_polls"))
+    elif args.command == "ingest-new":
+        print(jobs.ingest_new_polls_job(spark, args.data_dir, args.out_dir))
     elif args.command == "discovery":
         outcomes = jobs.discovery_job(spark, args.data_dir, args.out_dir)
         outcomes.write.mode("overwrite").parquet(f"{args.out_dir}/discovery_outcomes")

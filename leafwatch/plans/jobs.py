@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +17,9 @@ from leafwatch import schemas
 from leafwatch.operators import coverage, discovery, health, readings, registry, reports
 from leafwatch.plans import queries
 from leafwatch.plans.fleet import FleetLogs
-from leafwatch.session import new_job_dir, snapshot_table
-from leafwatch.sources import compaction, sinks, tables
+from leafwatch.session import new_job_dir, snapshot_table, working_table
+from leafwatch.sources import compaction, ingested, sinks, tables
+from leafwatch.streaming.io import append_new
 
 log = logging.getLogger(__name__)
 
@@ -34,16 +34,39 @@ def ingest_readings_job(spark: SparkSession, data_dir: str, readings_path: str,
     """
     fleet = FleetLogs(spark, data_dir)
     fleet.freeze_registry()
-    split = readings.split_polls(fleet.facts, fleet.expected).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with working_table(spark, readings.split_polls(fleet.facts, fleet.expected), "split-polls") as split:
         written = sinks.append_readings(readings.readings_of(split), readings_path)
         rejected = sinks.write_quarantine(readings.rejects_of(split), quarantine_path, "poll_date")
-    finally:
-        split.unpersist()
     log.info("appended %d readings, quarantined %d polls", written, rejected)
     return {"readings": written, "rejected": rejected}
 
 
+def ingest_new_polls_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
+    """Ingest the poll files that have come since the last call with the same ``out_dir``.
+
+    ``out_dir`` holds ``readings`` and ``rejected_polls``, as ``ingest_readings_job`` writes them,
+    and ``ingested_files``, the record of the files done.  A file is recorded after its rows are
+    stored, and a poll that is stored already is not stored again.  So a run that broke off is
+    simply repeated, and polls delivered once more in a later file count once.
+    """
+    fleet = FleetLogs(spark, data_dir)
+    record = f"{out_dir}/ingested_files"
+    fresh = ingested.new_files(spark, fleet.path("polls"), record)
+    if not fresh:
+        log.info("no new poll files in %s", data_dir)
+        return {"files": 0, "readings": 0, "rejected": 0}
+    fleet.raw_polls = ingested.read_files(spark, fresh, schemas.POLLS)
+    fleet.freeze_registry()
+    with working_table(spark, readings.split_polls(fleet.facts, fleet.expected), "split-polls") as split:
+        written = append_new(spark, readings.readings_of(split), f"{out_dir}/readings", schemas.READINGS,
+                             ["poll_id"], "reading_date")
+        rejected = append_new(spark, readings.rejects_of(split), f"{out_dir}/rejected_polls",
+                              schemas.REJECTED_POLLS, ["poll_id"], "poll_date")
+    ingested.record_files(spark, fresh, record)
+    log.info("%d new files: appended %d readings, quarantined %d polls", len(fresh), written, rejected)
+    return {"files": len(fresh), "readings": written, "rejected": rejected}
+
+
 def backfill_readings_job(spark: SparkSession, data_dir: str, readings_path: str,
                           from_date: dt.date, to_date: dt.date) -> DataFrame:
     """Recompute readings for a date range and replace just those partitions.

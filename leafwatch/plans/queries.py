@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafwatch.operators import (conditions, coverage, discovery, health, logs, payloads,
+from leafwatch.operators import (conditions, coverage, discovery, forecasts, health, logs, payloads,
                                  readings, registry, reports, sweeps)
 from leafwatch.plans.fleet import FleetLogs
 from leafwatch.sources import tables
@@ -380,6 +380,11 @@ def threshold_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.threshold_spells(readings.readings_columns(FleetLogs(spark, data_dir).readings))
 
 
+def forecast_moisture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's soil moisture a day after its last reading, and which plants will be dry."""
+    return forecasts.forecast_moisture(FleetLogs(spark, data_dir).readings)
+
+
 def signal_by_collector(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each collector host hears each registered sensor."""
     fleet = FleetLogs(spark, data_dir)

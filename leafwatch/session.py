@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  Timestamps are instants; every date the
 # jobs derive is computed in UTC independently of the session zone, but a UTC
@@ -16,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Splits a hot key (one very long run, say) even if that costs another shuffle later on.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -87,3 +91,19 @@ def snapshot_table(spark: SparkSession, df, name: str):
     path = new_job_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_table(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A ``snapshot_table`` for the steps inside a ``with`` block; it is removed at the block's end.
+
+    Several outputs can thus be written from rows that are computed once, and that survive the
+    loss of an executor.
+    """
+    path = new_job_dir(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
