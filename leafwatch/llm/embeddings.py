@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, LongType, StructField, StructType
 
 from leafwatch.llm.components import connected_components
 from leafwatch.llm.groups import group_numbers, meet, unite, whole_groups
@@ -56,6 +57,11 @@ def buckets(x: np.ndarray, visits: int, seed: int) -> np.ndarray:
             + np.take_along_axis(second, order % second.shape[1], 1))
 
 
+def visits_for(length: int) -> int:
+    """Buckets that a vector of ``length`` components visits: close vectors of many components are parted more often."""
+    return 16 if length <= 128 else 32 if length <= 512 else 48
+
+
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Rows of an Arrow list column of equal lengths as unit vectors in double precision."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -64,17 +70,21 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def similar_vectors(vectors: DataFrame, cosine: float = 0.95, visits: int = 16, seed: int = 0) -> DataFrame:
+def similar_vectors(vectors: DataFrame, cosine: float = 0.95, visits: int | None = None, seed: int = 0) -> DataFrame:
     """The links of every row of ``vectors`` (vec_id, embedding) to others of at least ``cosine``.
 
     Returns vec_id, n_links (rows linked directly), component_id (the smallest vec_id that links
     lead to) and kept (whether that is its own).  Equal vectors are compared once and count as
     linked.  Vectors that are null, zero, or hold null or non-finite components link with nothing,
-    nor do vectors of different lengths.  Other columns are ignored.
+    nor do vectors of different lengths.  Other columns are ignored.  ``visits`` is the number of
+    buckets in which a vector is looked for (more find more of the links near ``cosine``); unless
+    given, it depends on the length of the vectors.
     """
+    number = vectors.schema["embedding"].dataType
+    numbers = number if number == ArrayType(FloatType()) else ArrayType(DoubleType())
     usable = (F.exists("embedding", lambda v: v != 0)
               & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(numbers))
     rows = rows.withColumn("embedding", F.when(usable, F.col("embedding")))
     classes = stored(rows.where("embedding is not null").groupBy("embedding")
                      .agg(F.count("*").alias("rows"), F.min("vec_id").alias("least"))
@@ -87,18 +97,18 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, visits: int = 16,
                 lengths = part["length"].to_numpy()
                 for length in np.unique(lengths):
                     some = part.filter(pa.array(lengths == length))
-                    places = buckets(matrix(some["embedding"]), visits, seed)
+                    places = buckets(matrix(some["embedding"]), visits or visits_for(length), seed)
                     number = places.shape[1]
                     of = pa.array(np.repeat(np.arange(some.num_rows), number))
                     yield pa.RecordBatch.from_arrays(
                         [some[c].take(of) for c in ("node", "rows", "length", "embedding")]
-                        + [pa.array(places.ravel()), pa.array(np.repeat(places[:, 0], number)),
-                           pa.array(list(places), pa.list_(pa.int64())).take(of)],
-                        ["node", "rows", "length", "embedding", "bucket", "home", "places"])
+                        + [pa.array(places.ravel()), pa.array(np.repeat(places[:, 0], number))],
+                        ["node", "rows", "length", "embedding", "bucket", "home"])
 
     keys = ["length", "bucket"]
     guests = classes.select("node", "rows", F.size("embedding").cast("long").alias("length"), "embedding").mapInArrow(
-        visit, "node long, rows long, length long, embedding array<double>, bucket long, home long, places array<long>")
+        visit, StructType([StructField("embedding", numbers) if c == "embedding" else StructField(c, LongType())
+                           for c in ("node", "rows", "length", "embedding", "bucket", "home")]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = [*keys, "lo", "hi"]
@@ -117,7 +127,6 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, visits: int = 16,
         if not residents.size:
             return
         x, rows = matrix(table["embedding"]), table["rows"].to_numpy()
-        places = table["places"].combine_chunks().flatten().to_numpy().reshape(len(x), -1)
         labels, links = np.arange(len(x)), np.zeros(len(x), np.int64)
         for k in range(0, len(x), 512):
             a, b = np.nonzero(x[k:k + 512] @ x[residents].T >= cosine)
@@ -128,7 +137,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95, visits: int = 16,
             a, b = a[once], b[once]
             guest = home[a] != bucket
             twice = guest & (home[a] < bucket)
-            twice[twice] = (places[b[twice]] == home[a[twice], None]).any(axis=1)
+            if twice.any():
+                some, of = np.unique(b[twice], return_inverse=True)
+                places = buckets(x[some], visits or visits_for(x.shape[1]), seed)
+                twice[twice] = (places[of] == home[a[twice], None]).any(axis=1)
             a, b = a[~twice], b[~twice]
             np.add.at(links, a, rows[b])
             np.add.at(links, b, rows[a])

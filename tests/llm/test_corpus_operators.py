@@ -1,6 +1,7 @@
 """Operators that compare or choose documents, against plain versions of the same rules."""
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -68,6 +69,18 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].kept for i in (1000, 1001, 1002, 1003, 1004, None))
 
 
+@pytest.mark.parametrize("length", [64, 384, 768, 1536])
+def test_vectors_just_close_enough_are_found(length):
+    """Pairs at cosine 0.951 meet in the home bucket of one of them."""
+    random = np.random.default_rng(length)
+    x, y = random.normal(size=(2, 1500, length))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y = 0.951 * x + np.sqrt(1 - 0.951 ** 2) * y / np.linalg.norm(y, axis=1, keepdims=True)
+    a, b = (embeddings.buckets(side, embeddings.visits_for(length), 0) for side in (x, y))
+    assert np.mean((a == b[:, :1]).any(axis=1) | (b == a[:, :1]).any(axis=1)) > 0.93
+
+
 def test_mix_comes_near_its_targets(spark, no_docs):
     rows = [(i, "w " * (1 + i * 7 % 90), "ab"[i % 3 % 2] if i % 50 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -89,7 +102,8 @@ def test_overlapping_sources_share_documents():
 
 def test_targets_stop_at_twice_the_size():
     got = mixing.targets_by_weight({"a": 10, "b": 100, "c": 100}, [5, 2, 1], 1.5, 2)
-    assert got["a"] == 20 and got["b"] == 196.66666666666666 or abs(sum(got.values()) - 315) < 1e-9
+    # 315 words in all: a stops at 20, and b and c share the other 295 by 2 to 1.
+    assert got == pytest.approx({"a": 20, "b": 295 * 2 / 3, "c": 295 / 3})
 
 
 def test_pipeline_runs_on_odd_rows(spark, data_root):
