@@ -1,9 +1,11 @@
 """Document quality from rule statistics and an isolation forest.
 
 The statistics are what common filter rules look at: length, symbols, punctuation, repeated lines
-and passages.  Fixed rules reject the clear cases.  For the rest, trees of
-random splits are grown on ordinary documents; a document that few splits isolate is an anomaly.
-From which path length on it counts as one is set on labelled documents.
+and passages.  Fixed rules on length and repeated passages reject the clear cases.  For the rest,
+trees of random splits are grown on the word length and the shares of symbols and punctuation of
+ordinary documents; a document that few splits isolate is an anomaly.  From which path length on
+it counts as one is set on all labelled documents.  Length and repeats stay out of the trees:
+good documents differ so much in them that more of these would be lost, and no more junk found.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 SYMBOLS = tuple(bytes([b]) for b in b"#*$%&|<>")
 MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 TREES, SUBSAMPLE, DEPTH = 200, 256, 8
+#: Steps in which the threshold is set.
+BINS = 10_000
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -121,37 +125,38 @@ class IsolationForest:
         return 2 ** (-total / TREES / max(self.usual, 1e-9))
 
 
-def best_cut(scores: np.ndarray, good: np.ndarray) -> float:
-    """The score that best separates good rows (below) from others, both kinds weighing the same."""
-    order = np.argsort(scores)
-    scores, good = scores[order], good[order]
-    kept, wrong = np.cumsum(good) / max(good.sum(), 1), np.cumsum(~good) / max((~good).sum(), 1)
-    last = np.r_[scores[1:] != scores[:-1], True]  # equal scores fall on the same side
-    best = int(np.argmax(np.where(last, kept - wrong, -1)))
-    return float(scores[best] + scores[min(best + 1, len(scores) - 1)]) / 2
+def best_cut(good: np.ndarray, bad: np.ndarray) -> float:
+    """The score that best separates good rows (below) from bad ones, both kinds weighing the same.
+
+    Both are counts of rows by score, in bins of equal width from 0 to 1.  Between cuts that
+    separate equally well the middle is taken.
+    """
+    gain = np.cumsum(good) / max(good.sum(), 1) - np.cumsum(bad) / max(bad.sum(), 1)
+    best = np.flatnonzero(gain >= gain.max() - 1e-12)
+    run = best[:np.argmax(np.r_[np.diff(best) > 1, True]) + 1]  # the first such cuts side by side
+    return (run.mean() + 1) / len(good)
 
 
 def quality(docs: DataFrame, labels: DataFrame, per_label: int = 10_000) -> DataFrame:
     """doc_id, the ``COUNTS``, base_failed, anomaly and kept of every row of ``docs``.
 
-    base_failed: under 20 words, or over 30 % of the words in repeated passages.  The forest and
-    its threshold come from about ``per_label`` rows of each ``quality`` (1 good, 0 bad) in
-    ``labels`` (doc_id, quality).  Without both kinds of labels the fixed rules decide alone.
-    Null and empty texts fail.  Other columns are ignored.
+    base_failed: under 20 words, or over 30 % of the words in repeated passages.  The forest is
+    grown on about ``per_label`` rows of each ``quality`` (1 good, 0 bad) in ``labels`` (doc_id,
+    quality); its threshold comes from all of them.  Documents with equal statistics get the same
+    verdict.  Without both kinds of labels the fixed rules decide alone.  Null and empty texts
+    fail, texts of any length are read whole, and other columns are ignored.
     """
     stats = stored(rule_statistics(docs), "rule-statistics")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     known = labels.select(F.col("doc_id").cast("long").alias("id"), F.col("quality").cast("int"))
     sample = stored(even_sample(known, "quality", per_label, "id"), "label-sample")
     rows = np.array(stats.where(~failed).join(sample, F.col("doc_id") == F.col("id"))
-                    .select("quality", *COUNTS).orderBy("doc_id").toPandas(), np.int64)
-    good = rows[:, 0] == 1
-    forest, cut = None, 1.0
+                    .select("quality", *COUNTS).orderBy(F.xxhash64("doc_id"), "doc_id", *COUNTS).toPandas(), np.int64)
+    good, forest = rows[:, 0] == 1, None
     if good.sum() > 1 and not good.all():
         # A few bad rows let the trees split on symbols that good ones never hold.
         some = np.vstack([rows[good], rows[~good][:max(1, good.sum() // 10)]])
         forest = IsolationForest(features(some[:, 1:]))
-        cut = best_cut(forest.anomaly(features(rows[:, 1:])), good)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,5 +164,15 @@ def quality(docs: DataFrame, labels: DataFrame, per_label: int = 10_000) -> Data
             scores = forest.anomaly(features(table)) if forest else np.zeros(len(table))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "anomaly"])
 
-    return (stats.mapInArrow(judge, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", anomaly double")
-            .withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= cut)))
+    judged = stats.mapInArrow(judge, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", anomaly double")
+    cut = 1.0
+    if forest:
+        judged = stored(judged, "anomalies")
+        place = F.least(F.floor(F.col("anomaly") * BINS), F.lit(BINS - 1)).alias("bin")
+        table = np.zeros((2, BINS), np.int64)
+        for row in (judged.where(~failed).join(known.where("quality in (0, 1)"), F.col("doc_id") == F.col("id"))
+                    .groupBy("quality", place).count().collect()):
+            table[row.quality, row.bin] = row["count"]
+        cut = best_cut(table[1], table[0])
+    return judged.withColumn("base_failed", failed).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("anomaly") < F.lit(float(cut)) if forest else F.lit(True)))
