@@ -6,7 +6,7 @@
     python -m leafwatch backfill  DATA_DIR READINGS_DIR FROM_DATE TO_DATE
     python -m leafwatch compact   READINGS_DIR [--target-mb 128]
     python -m leafwatch query     NAME DATA_DIR OUT_DIR
-    python -m leafwatch stream-ingest POLLS_SOURCE DATA_DIR OUT_DIR CHECKPOINT [--continuous]
+    python -m leafwatch stream-ingest POLLS_SOURCE DATA_DIR OUT_DIR CHECKPOINT [--continuous] [--audit]
     python -m leafwatch stream-state  SIGHTINGS_SOURCE POLLS_SOURCE DATA_DIR OUT_DIR CHECKPOINT
 
 DATA_DIR holds devices, runs, sightings, polls and schedules as Parquet.
@@ -59,6 +59,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("checkpoint")
     p.add_argument("--continuous", action="store_true",
                    help="keep running with a 20-minute trigger instead of stopping when idle")
+    p.add_argument("--audit", action="store_true",
+                   help="record how many readings each micro-batch saved, doubled and lost")
     p = sub.add_parser("stream-state", help="round results, device states and cycle counts from "
                        "the sighting and poll file streams")
     p.add_argument("sightings_source")
@@ -91,7 +93,7 @@ def main(argv: list[str] | None = None) -> None:
         reg = streams.Registry.snapshot(fleet.runs, fleet.devices)
         if args.command == "stream-ingest":
             running = [streams.ingest_readings_stream(spark, args.polls_source, reg, args.out_dir,
-                                                      args.checkpoint, keep_latest=True,
+                                                      args.checkpoint, keep_latest=True, audit=args.audit,
                                                       available_now=not args.continuous)]
         else:
             both = args.sightings_source, args.polls_source

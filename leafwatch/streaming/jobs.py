@@ -28,10 +28,10 @@ from pyspark.sql.types import (
 
 from leafwatch import schemas
 from leafwatch.functions.timecols import utc_date
-from leafwatch.operators import discovery, health, payloads, readings, registry
+from leafwatch.operators import discovery, health, payloads, readings, registry, reports
 from leafwatch.session import snapshot_table
 from leafwatch.sources import json_lines
-from leafwatch.sources.sinks import ensure_table
+from leafwatch.sources.sinks import ensure_table, read_output
 from leafwatch.streaming.io import (
     append_batch,
     append_new,
@@ -101,6 +101,8 @@ LATEST_READINGS = _schema(("device", StringType()), ("poll_id", LongType()),
                           ("battery", IntegerType()), ("temperature", DoubleType()),
                           ("lux", LongType()), ("moisture", IntegerType()),
                           ("fertility", IntegerType()))
+WRITE_TOTALS = _schema(("batch", LongType()), ("saved", LongType()), ("doubled", LongType()),
+                       ("lost", LongType()))
 
 
 @dataclass
@@ -134,7 +136,7 @@ def start_stream(stream: DataFrame, process, checkpoint: str, available_now: boo
 
 # Readings.
 def ingest_readings_stream(spark: SparkSession, polls_path: str, reg: Registry, out_dir: str,
-                           checkpoint: str, keep_latest: bool = False,
+                           checkpoint: str, keep_latest: bool = False, audit: bool = False,
                            available_now: bool = True,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Polls to readings, continuously.
@@ -144,7 +146,9 @@ def ingest_readings_stream(spark: SparkSession, polls_path: str, reg: Registry,
     poll_id.  With ``keep_latest`` the current-state table
     ``out_dir/latest_readings`` is upserted per device as well: a reading
     replaces the stored one only if it is newer (time, then poll_id), so late
-    or repeated readings never move it back.
+    or repeated readings never move it back.  With ``audit`` every micro-batch
+    then looks its readings up in the table and records how many are stored
+    once, more than once and not at all (read these by ``write_totals``).
     """
     readings_path = f"{out_dir}/readings"
     rejects_path = f"{out_dir}/rejected_polls"
@@ -164,6 +168,12 @@ def ingest_readings_stream(spark: SparkSession, polls_path: str, reg: Registry,
                        ["poll_id"], "poll_date")
             if keep_latest:
                 upsert_latest(spark, readings.latest_readings(found), latest_path)
+            if audit:
+                dates = in_partitions("reading_date", partition_values(found, "reading_date"))
+                stored = read_output(spark, readings_path, schemas.READINGS).filter(dates)
+                totals = reports.audit_totals(reports.audit_writes(found, stored))
+                append_batch(spark, totals.withColumn("batch", F.lit(batch_id)), f"{out_dir}/write_totals",
+                             WRITE_TOTALS, checkpoint, batch_id)
         finally:
             split.unpersist()
 
@@ -171,6 +181,11 @@ def ingest_readings_stream(spark: SparkSession, polls_path: str, reg: Registry,
     return start_stream(stream, process, checkpoint, available_now, "ingest_readings")
 
 
+def write_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Readings saved, doubled and lost in each micro-batch of an audited ``ingest_readings_stream``."""
+    return batch_rows(spark, f"{out_dir}/write_totals", WRITE_TOTALS)
+
+
 def upsert_latest(spark: SparkSession, latest: DataFrame, path: str) -> None:
     """Merge per-device latest readings into the current-state table (read it by ``latest_state``)."""
     replace_copy(spark, lambda stored: readings.latest_readings(latest.unionByName(stored)), path,
