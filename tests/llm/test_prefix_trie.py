@@ -77,6 +77,15 @@ def test_trie_equals_a_plain_one(spark, monkeypatch, cells):
     assert plain(prefix_trie.prefix_trie(prefix_trie.turn_digests(table))) == plain_trie(turns_of(rows))
 
 
+def test_single_beginnings_that_look_shared_keep_their_parents(spark, monkeypatch):
+    # With this many counters some single beginnings look shared while the one before them doesn't.
+    for name in ("FEWEST_CELLS", "MOST_CELLS", "SEGMENT"):
+        monkeypatch.setattr(prefix_trie, name, 1 << 10)
+    rows = [(c, t, "user", f"{c} {t}" if t else "hi", "x", 0) for c in range(80) for t in range(8)]
+    found = plain(prefix_trie.prefix_trie(prefix_trie.turn_digests(spark.createDataFrame(rows, SCHEMA))))
+    assert found == plain_trie(turns_of(rows))
+
+
 def test_very_long_conversations_are_cut_into_blocks(spark):
     rows = [(c, t, "user", "same" if t < 9000 else f"{c}", "x", 0) for c in (1, 2) for t in range(9500 + c)]
     table = spark.createDataFrame(rows, SCHEMA).repartition(5)
