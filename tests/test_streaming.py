@@ -1,5 +1,7 @@
 """Streams equal the batch answer after out-of-order delivery and a restart."""
 
+import glob
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
@@ -156,3 +158,14 @@ def test_landing_streams_equal_batch_scans(spark, data_root, scratch, folder):
         landed = spark.read.parquet(out).drop("event_date").select(*schema.fieldNames())
         batch = getattr(queries, f"scan_{table}")(spark, data)
         assert diff(spark_rows(landed), spark_rows(batch)) == "", table
+
+
+def test_each_date_gets_one_file_per_append(spark, scratch):
+    rows = spark.range(800, numPartitions=8).selectExpr("id", "date_add(date'2026-01-01', cast(id % 5 as int)) as day")
+    declared = rows.schema
+    io.append_new(spark, rows, f"{scratch}/new", declared, ["id"], "day")
+    io.append_batch(spark, rows, f"{scratch}/batch", declared, "checkpoint", 0, "day")
+    io.append_version(spark, rows, f"{scratch}/version", declared, "day")
+    for table in ("new", "batch", "version"):
+        assert len(glob.glob(f"{scratch}/{table}/day=*/*.parquet")) == 5
+        assert spark.read.parquet(f"{scratch}/{table}/day=*").count() == 800
