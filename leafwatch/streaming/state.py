@@ -4,6 +4,9 @@
 (strikes, and sightings within scans), in Spark's state store.  ``poll_cycles_stream`` keeps only
 the ids of polls already counted, and appends partial counts that are added up on reading.
 Late events, redelivered copies and restarts all lead to the batch answer.
+
+Streams with state run without adaptive execution.  What a micro-batch gets from the state is
+therefore put in a working table first, so that the steps after it are sized by their rows.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafwatch.functions.timecols import utc_date
 from leafwatch.operators import discovery, health, payloads
+from leafwatch.session import working_table
 from leafwatch.streaming.io import append_batch, append_version, batch_rows, newest_rows, stream_polls, stream_sightings
 from leafwatch.streaming.jobs import POLL_CYCLES, STATE_CHANGES, Registry, start_stream
 
@@ -94,14 +98,16 @@ def poll_cycles_stream(spark: SparkSession, polls_path: str, reg: Registry, out_
     Each micro-batch appends the counts of its own polls.  Ids of counted polls stay in Spark's
     state store, so a poll counts once however late it is delivered again.
     """
-    polls = stream_polls(spark, polls_path, max_files_per_trigger=max_files_per_trigger).dropDuplicates(["poll_id"])
+    polls = stream_polls(spark, polls_path, max_files_per_trigger=max_files_per_trigger)
+    flags = payloads.poll_columns(polls, decode=False).dropDuplicates(["poll_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counts = health.poll_cycles(payloads.poll_facts(batch, decode=False), reg.runs)
-        dated = counts.join(reg.run_dates().select("run_id", "run_date"), "run_id", "left")
-        append_batch(spark, dated, f"{out_dir}/poll_cycles", POLL_CYCLES, checkpoint, batch_id, "run_date")
+        with working_table(spark, batch, "new-polls") as fresh:
+            counts = health.poll_cycles(fresh, reg.runs)
+            dated = counts.join(reg.run_dates().select("run_id", "run_date"), "run_id", "left")
+            append_batch(spark, dated, f"{out_dir}/poll_cycles", POLL_CYCLES, checkpoint, batch_id, "run_date")
 
-    return start_stream(polls, process, checkpoint, available_now, "poll_cycles")
+    return start_stream(flags, process, checkpoint, available_now, "poll_cycles")
 
 
 def cycle_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams equal the batch answer after out-of-order delivery and a restart."""
 
+import datetime as dt
 import glob
 
 import pytest
@@ -169,3 +170,19 @@ def test_each_date_gets_one_file_per_append(spark, scratch):
     for table in ("new", "batch", "version"):
         assert len(glob.glob(f"{scratch}/{table}/day=*/*.parquet")) == 5
         assert spark.read.parquet(f"{scratch}/{table}/day=*").count() == 800
+
+
+def test_streams_with_state_write_one_file_per_date(spark, scratch):
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    runs = [(r, start + dt.timedelta(days=r % 5)) for r in range(100)]
+    # Made up for the test: polls that never finished.
+    polls = [(r, r, f"d{r}", at + dt.timedelta(hours=1), None, None, None, None) for r, at in runs]
+    spark.createDataFrame(polls, schemas.POLLS).write.parquet(f"{scratch}/polls")
+    spark.createDataFrame([], schemas.SIGHTINGS).write.parquet(f"{scratch}/sightings")
+    reg = jobs.Registry(spark.createDataFrame(runs, "run_id long, run_started_at timestamp"),
+                        spark.createDataFrame([], "run_id long, device string, registry_pos int, location string, "
+                                                  "plant string, zone int"))
+    state.poll_cycles_stream(spark, f"{scratch}/polls", reg, f"{scratch}/out", f"{scratch}/cycles").awaitTermination()
+    assert state.cycle_counts(spark, f"{scratch}/out").count() == 100
+    for table in ("poll_cycles",):
+        assert len(glob.glob(f"{scratch}/out/{table}/run_date=*/*.parquet")) == 5
