@@ -11,7 +11,6 @@ therefore put in a working table first, so that the steps after it are sized by
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,10 +66,10 @@ def device_state_stream(spark: SparkSession, sightings_path: str, polls_path: st
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # A redelivered event counts as arrived when it first came.
-        found = (batch.select(*DEVICE, "now", F.explode("events").alias("e"))
-                 .groupBy(*DEVICE, "now", "e.kind", "e.at", "e.id").agg(F.min("e.arrived").alias("arrived"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
+        heard = (batch.select(*DEVICE, "now", F.explode("events").alias("e"))
+                 .select(*DEVICE, "now", "e.kind", "e.at", "e.id", "e.arrived"))
+        with working_table(spark, heard, "device-events") as rows:
+            found = rows.groupBy(*DEVICE, "now", "kind", "at", "id").agg(F.min("arrived").alias("arrived"))
             changes = changes_of(found).withColumn(
                 "kind", F.when(F.col("event") == "bound", "sighting").otherwise("strike"))
             new = found.where("arrived = now").select("kind", F.col("id").alias("source_id"))
@@ -80,8 +79,6 @@ def device_state_stream(spark: SparkSession, sightings_path: str, polls_path: st
             rows = (changes.join(altered, same, "left_semi")
                     .join(reg.run_dates().select("run_id", "run_date"), "run_id", "left"))
             append_version(spark, rows, f"{out_dir}/device_states", STATE_CHANGES, "run_date")
-        finally:
-            found.unpersist()
 
     return start_stream(known, process, checkpoint, available_now, "device_states", output_mode="update")
 

@@ -183,6 +183,9 @@ def test_streams_with_state_write_one_file_per_date(spark, scratch):
                         spark.createDataFrame([], "run_id long, device string, registry_pos int, location string, "
                                                   "plant string, zone int"))
     state.poll_cycles_stream(spark, f"{scratch}/polls", reg, f"{scratch}/out", f"{scratch}/cycles").awaitTermination()
+    state.device_state_stream(spark, f"{scratch}/sightings", f"{scratch}/polls", reg, f"{scratch}/out",
+                              f"{scratch}/states").awaitTermination()
     assert state.cycle_counts(spark, f"{scratch}/out").count() == 100
-    for table in ("poll_cycles",):
+    assert state.device_states(spark, f"{scratch}/out").count() == 100
+    for table in ("poll_cycles", "device_states"):
         assert len(glob.glob(f"{scratch}/out/{table}/run_date=*/*.parquet")) == 5
