@@ -172,6 +172,47 @@ def test_each_date_gets_one_file_per_append(spark, scratch):
         assert spark.read.parquet(f"{scratch}/{table}/day=*").count() == 800
 
 
+@pytest.mark.parametrize("job", ["ingest", "sightings", "fleet"])
+def test_outputs_are_made_from_stored_rows(spark, data_root, scratch, monkeypatch, job):
+    """A micro-batch is worked out once: all that it appends is read from a table of its rows."""
+    data, append_new, sources = f"{data_root}/sf0.001", jobs.append_new, []
+
+    def watched(spark, rows, *args, **options):
+        sources.append(rows.inputFiles())
+        return append_new(spark, rows, *args, **options)
+
+    monkeypatch.setattr(jobs, "append_new", watched)
+    fleet = FleetLogs(spark, data)
+    reg = jobs.Registry.snapshot(fleet.runs, fleet.devices)
+    sightings, polls, ends = f"{data}/sightings.parque*", f"{data}/polls.parque*", (reg, f"{scratch}/out", f"{scratch}/cp")
+    query = {"ingest": lambda: jobs.ingest_readings_stream(spark, polls, *ends),
+             "sightings": lambda: jobs.sightings_stream(spark, sightings, *ends),
+             "fleet": lambda: jobs.fleet_state_stream(spark, sightings, polls, *ends)}[job]
+    query().awaitTermination()
+    table = {"ingest": ["split-polls"] * 2, "sightings": ["new-sightings"] * 2,
+             "fleet": ["accepted-sightings", "poll-flags"]}[job]
+    assert len(sources) == 2
+    for name, files in zip(table, sources):
+        assert any(f"/{name}-" in file for file in files)
+
+
+def test_repeated_keys_are_appended_once(spark, scratch):
+    """Copies, stored keys and null keys; whole rows are shuffled only to gather them by date."""
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (None, "a"), (None, "a"), (3, None), (3, None)], "id long, day string")
+
+    def stored():
+        return sorted(map(str, spark.read.schema(rows.schema).parquet(f"{scratch}/t").collect()))
+
+    def add(fresh, **options):
+        return io.append_new(spark, fresh, f"{scratch}/t", rows.schema, ["id"], "day", **options)
+
+    assert add(rows, drop_copies=True) == 4
+    assert stored() == sorted(str(r) for r in rows.distinct().collect())
+    # A row without a key can't be told from stored ones; all others are there already.
+    assert add(rows, drop_copies=True) == 1
+    assert add(rows.where("id is not null")) == 0
+
+
 def test_streams_with_state_write_one_file_per_date(spark, scratch):
     start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     runs = [(r, start + dt.timedelta(days=r % 5)) for r in range(100)]
