@@ -113,15 +113,16 @@ def discovery_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     """
     fleet = FleetLogs(spark, data_dir)
     fleet.freeze_registry()
+    fleet.freeze_sightings()
     counts = registry.device_counts(fleet.runs, fleet.expected)
     registry.no_device_messages(counts, fleet.runs).write.mode("append").parquet(
         f"{out_dir}/no_device_runs")
     fleet.unassigned.write.mode("append").parquet(f"{out_dir}/unassigned_sightings")
-    report = discovery.missing_report(fleet.missing)
+    report = snapshot_table(spark, discovery.missing_report(fleet.missing), "missing-report")
     report.write.mode("append").parquet(f"{out_dir}/missing_report")
-    fleet.rounds.write.mode("append").parquet(f"{out_dir}/discovery_rounds")
-    return reports.discovery_outcomes(fleet.runs, fleet.expected, fleet.heard, fleet.rounds,
-                                      report)
+    rounds = snapshot_table(spark, fleet.rounds, "discovery-rounds")
+    rounds.write.mode("append").parquet(f"{out_dir}/discovery_rounds")
+    return reports.discovery_outcomes(fleet.runs, fleet.expected, fleet.heard, rounds, report)
 
 
 def audit_job(stored: DataFrame, computed: DataFrame) -> tuple[DataFrame, dict[str, int]]:

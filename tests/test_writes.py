@@ -93,3 +93,10 @@ def test_every_registry_file_is_checked(spark, scratch):
     rows.drop("zone").coalesce(1).write.mode("append").parquet(f"{scratch}/devices")
     with pytest.raises(tables.SchemaMismatch):
         tables.scan_devices(spark, f"{scratch}/devices")
+
+
+def test_outcomes_are_made_from_stored_sightings(spark, data_root):
+    """The log of sightings is read once for all outputs of the discovery job."""
+    files = jobs.reported_outcomes(spark, f"{data_root}/sf0.001").inputFiles()
+    assert any("/accepted-sightings-" in file for file in files)
+    assert not any("/sightings.parquet" in file or "/polls.parquet" in file for file in files)
