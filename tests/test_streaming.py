@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -196,6 +197,26 @@ def test_outputs_are_made_from_stored_rows(spark, data_root, scratch, monkeypatc
         assert any(f"/{name}-" in file for file in files)
 
 
+def test_new_sightings_are_stored_without_a_shuffle(spark, scratch, monkeypatch):
+    """Copies are dropped by their keys: only rows that are gathered by date are shuffled whole."""
+    start, plans, working_table = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), {}, jobs.working_table
+
+    def watched(spark, df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return working_table(spark, df, name)
+
+    monkeypatch.setattr(jobs, "working_table", watched)
+    # Made up for the test: sightings of an unknown device, all heard twice.
+    heard = [(n, 1, start + dt.timedelta(seconds=n), "d", ["fe95"], None, None) for n in range(50)]
+    spark.createDataFrame(heard * 2, schemas.SIGHTINGS).write.parquet(f"{scratch}/sightings")
+    reg = jobs.Registry(spark.createDataFrame([(1, start)], "run_id long, run_started_at timestamp"),
+                        spark.createDataFrame([], "run_id long, device string"))
+    jobs.sightings_stream(spark, f"{scratch}/sightings", reg, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    assert not re.search(r"hashpartitioning\([^)]*sighting_id", plans["new-sightings"])
+    for table in ("scan_attempts", "unassigned_sightings"):
+        assert spark.read.parquet(f"{scratch}/out/{table}").count() == 50
+
+
 def test_repeated_keys_are_appended_once(spark, scratch):
     """Copies, stored keys and null keys; whole rows are shuffled only to gather them by date."""
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (None, "a"), (None, "a"), (3, None), (3, None)], "id long, day string")
